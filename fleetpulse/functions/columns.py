@@ -55,3 +55,30 @@ def display_name(feature: str) -> str:
 def nan_to_null(x: str | Column) -> Column:
     c = col_(x)
     return F.when(~F.isnan(c), c)
+
+
+def ratio_half_up(num: str | Column, den: str | Column, mult: int = 100, scale: int = 2) -> Column:
+    """``round(mult * num / den, scale)`` half away from zero, exact for non-negative integer counts.
+
+    Integer arithmetic avoids binary rounding at ties (e.g. 29 of 20000 is
+    0.145 %, which a double multiplies to 14.4999...).  Null when ``den`` is 0.
+    """
+    n, d = col_(num).cast("long"), col_(den).cast("long")
+    k = mult * 10 ** scale
+    q = (F.lit(2 * k) * n + d).cast("long")
+    return F.when(d != 0, _int_div(q, d * 2) / float(10 ** scale))
+
+
+def _int_div(a: Column, b: Column) -> Column:
+    """Floor division of non-negative longs, exact."""
+    return ((a - F.pmod(a, b)) / b).cast("long")
+
+
+def mean_half_up(x: str | Column, src_scale: int = 2, scale: int = 2) -> Column:
+    """Mean of a decimal column rounded half away from zero to ``scale`` places, exactly (aggregate)."""
+    unscaled = F.sum((col_(x) * 10 ** src_scale).cast("long"))
+    n = F.count(col_(x))
+    shift = 10 ** (scale - src_scale) if scale >= src_scale else None
+    num = unscaled * shift if shift else unscaled
+    mag = _int_div(F.abs(num) * 2 + n, n * 2)
+    return F.when(n > 0, F.signum(num) * mag / float(10 ** scale))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.columns import encode, map_values
+from fleetpulse.functions.columns import encode, map_values, ratio_half_up
 from fleetpulse.operators.labels import (
     decayed_fault_scores, global_position, latest_per_key, quintile_label, record_score, service_base,
     trailing_count,
@@ -88,7 +88,7 @@ def label_distribution_of(labelled: DataFrame) -> DataFrame:
     total = labelled.select(F.count(F.lit(1))).scalar()
     g = labelled.groupBy("vehicle_status").agg(F.count(F.lit(1)).alias("cnt"))
     return g.select((encode("vehicle_status", LABELS) + 1).alias("ord"), "vehicle_status", "cnt",
-                    F.round(F.col("cnt") * 100.0 / total, 2).alias("pct"))
+                    ratio_half_up(F.col("cnt"), total).alias("pct"))
 
 
 def service_status_labels(spark: SparkSession, base: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
@@ -251,7 +251,7 @@ SELECT vehicle_status, cnt, cnt / n AS share, abs(cnt / n - 0.2) <= 1.0 / n AS o
 
 LABEL_VERIFICATION_REPORT_SQL = f"""WITH {_LABELLED_SQL},
 d AS (SELECT nm.class_idx + 1 AS ord, x.vehicle_status, x.c AS cnt,
-             round(100.0 * x.c / (SELECT count(*) FROM lab), 2) AS pct
+             ((20000 * x.c + (SELECT count(*) FROM lab)) // (2 * (SELECT count(*) FROM lab))) / 100.0 AS pct
       FROM (SELECT vehicle_status, count(*) AS c FROM lab GROUP BY 1) x JOIN names nm ON nm.vehicle_status = x.vehicle_status)
 SELECT CAST(ord AS INTEGER) AS ord, vehicle_status, cnt, pct, (SELECT bool_and(abs(pct - 20) <= 1) FROM d) AS balanced FROM d"""
 

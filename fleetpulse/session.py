@@ -2,11 +2,13 @@
 
 Jobs that cut lineage or persist artifacts write under the folder the cluster
 names in ``spark.checkpoint.dir``; it must be a shared file system on a
-cluster, so it is read from the session and never invented here.
+cluster, so it is read from the session.  Only a local-mode session without
+the setting gets a private folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +34,21 @@ def build_session(master: str = "local[*]", app: str = "fleetpulse", shuffle_par
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; fails when none is configured."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be configured; only a local-mode session without
+    one gets a private folder.
+    """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
         if d:
             spark.sparkContext.setCheckpointDir(d)
             d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared file system to name; a private folder serves.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetpulse-ckpt-"))
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints and artifacts")
     return d.rstrip("/")
