@@ -15,18 +15,18 @@ def fill_numeric(df: DataFrame, value: float = 0.0) -> DataFrame:
     return df.fillna(value)
 
 
-def moments(df: DataFrame, cols: Sequence[str]) -> Column:
-    """One scalar struct of fleet mean, sample and population std, population variance per column.
+def moments(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
+    """Fleet mean, sample and population std and population variance per column.
 
-    A single aggregation evaluated once as a scalar subquery; rows refer to
-    its fields, so no join with a one-row table is needed.
+    One aggregation whose single result row (four numbers per column, not
+    data rows) comes back to the driver and enters later plans as literals.
     """
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
         aggs += [F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__sd"),
                  F.stddev_pop(x).alias(f"{c}__sdp"), F.var_pop(x).alias(f"{c}__var")]
-    return df.select(F.struct(*aggs)).scalar()
+    return df.agg(*aggs).first().asDict()
 
 
 def profile_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -49,8 +49,10 @@ def standardise_wide(df: DataFrame, key: str, cols: Sequence[str], spread: str =
     out = []
     for c in cols:
         sd = m[f"{c}__sdp"] if spread == "pop" else m[f"{c}__sd"]
-        z = (F.col(c).cast("double") - m[f"{c}__mean"]) / sd
-        out.append(F.when(sd > 0, z).otherwise(F.lit(0.0)).alias(c))
+        if sd is None or sd == 0 or m[f"{c}__mean"] is None:
+            out.append(F.lit(0.0).alias(c))
+        else:
+            out.append(((F.col(c).cast("double") - F.lit(m[f"{c}__mean"])) / F.lit(sd)).alias(c))
     return df.select(key, *out)
 
 
