@@ -282,3 +282,16 @@ ORPHAN_FACT_ROWS_SQL = "\nUNION ALL\n".join(
 DATABASE_SNAPSHOT_EXPORT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in SOURCE_TABLES)
 
+
+
+def run_log_latest(spark: SparkSession, base: str, log_path: str | None = None) -> DataFrame:
+    """Log a data-check run (table row counts as metrics) to the run log and return the latest run's rows."""
+    import datetime as dt
+    import uuid
+
+    from fleetpulse.sources.sinks import latest_run, log_run
+    path = log_path or f"{work_dir(spark, 'run_log')}/runs"
+    counts = {r["table_name"]: [float(r["row_count"])] for r in table_row_counts(spark, base).collect()}
+    log_run(spark, path, run_id=uuid.uuid4().hex, params={"source": base, "tables": len(SOURCE_TABLES)},
+            metrics=counts, artifacts=[base], start_time=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    return latest_run(spark, path)
