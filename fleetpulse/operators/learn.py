@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.arrays import normalise
+from fleetpulse.functions.arrays import normalise, uniform
 from fleetpulse.operators.labels import global_position
 
 N_CLASSES = 5
@@ -160,7 +160,24 @@ class Linear:
         return normalise(vector_to_array(F.col("probability")))
 
 
+@dataclass(frozen=True)
+class OrUniform:
+    """Wraps an estimator: when it cannot be fitted, every row gets the uniform 1/5 distribution."""
+    inner: object
+
+    def fit(self, df: DataFrame):
+        try:
+            return self.inner.fit(df)
+        except Exception:
+            return None
+
+    def probs(self, model, df: DataFrame) -> Column:
+        return self.inner.probs(model, df)
+
+
 def predict(est, model, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    if model is None:
+        return df.select(*keep, uniform(N_CLASSES).alias("p"))
     out = model.transform(df)
     return out.select(*keep, est.probs(model, out).alias("p"))
 

@@ -315,9 +315,10 @@ def champion_probabilities(spark: SparkSession, base: str, as_of: str = fx.AS_OF
 
 
 def _est(tr, name: str):
+    from fleetpulse.operators.learn import OrUniform
     from fleetpulse.plans.modeling import Settings
     s = Settings()
-    return {"boosted": s.boosted, "forest": s.forest, "neural": s.neural}[name]
+    return {"boosted": s.boosted, "forest": s.forest, "neural": OrUniform(s.neural)}[name]
 
 
 def fuse(a: DataFrame, b: DataFrame, weight: float = TEMPORAL_WEIGHT) -> DataFrame:

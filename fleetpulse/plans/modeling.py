@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.learn import (
-    Boosted, Forest, Linear, Neural, features_vector, oversample, out_of_fold, parallel, poisson_weight,
+    Boosted, Forest, Linear, Neural, OrUniform, features_vector, oversample, out_of_fold, parallel, poisson_weight,
     stratified_folds, to_vector, unit_hash,
 )
 from fleetpulse.operators.scaling import fill_numeric, standardise_wide
@@ -123,7 +123,7 @@ def training_run(spark: SparkSession, base: str, as_of: str = fx.AS_OF, settings
         # Iterative fitters scan their input many times: materialise the balanced set once.
         return cut(ov.select("vehicle_id", "label", to_vector("features").alias("features")))
 
-    ests = {"boosted": s.boosted, "forest": s.forest, "neural": s.neural}
+    ests = {"boosted": s.boosted, "forest": s.forest, "neural": OrUniform(s.neural)}
     oofs = parallel([lambda e=e: out_of_fold(labelled, e, s.k, train_prep=balance) for e in ests.values()], workers=3)
     oof = None
     for name, part in zip(ests, oofs):
@@ -134,7 +134,8 @@ def training_run(spark: SparkSession, base: str, as_of: str = fx.AS_OF, settings
     fitted = parallel([lambda e=e: e.fit(full) for e in ests.values()], workers=3)
     models = dict(zip(ests, fitted))
     for name, mdl in models.items():
-        mdl.write().overwrite().save(f"{out}/models/{name}")
+        if mdl is not None:
+            mdl.write().overwrite().save(f"{out}/models/{name}")
     spark.createDataFrame([(json.dumps(cols),)], "feature_order string").write.mode("overwrite").json(
         f"{out}/feature_order")
     run = TrainingRun(matrix, labelled, oof, models, cols, out)

@@ -128,3 +128,19 @@ def test_pca_variances_descend(spark, sf001):
 def test_bootstrap_uncertainty_bounds(spark, sf001):
     rows = md.bootstrap_uncertainty(spark, sf001, members=4).collect()
     assert rows and all(0 <= r["uncertainty"] <= 0.5 for r in rows)
+
+
+def test_unfittable_model_falls_back_to_uniform(spark):
+    from fleetpulse.operators.learn import OrUniform, predict
+
+    class Broken:
+        def fit(self, df):
+            raise RuntimeError("no model")
+
+        def probs(self, model, df):
+            raise AssertionError
+
+    est = OrUniform(Broken())
+    df = spark.createDataFrame([("v1",), ("v2",)], "vehicle_id string")
+    rows = predict(est, est.fit(df), df, ["vehicle_id"]).collect()
+    assert all(r["p"] == [0.2] * 5 for r in rows)
