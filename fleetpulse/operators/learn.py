@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.arrays import normalise, uniform
 from fleetpulse.operators.labels import global_position
+from fleetpulse.operators.neighbours import nearest_neighbours
 
 N_CLASSES = 5
 
@@ -56,8 +57,8 @@ def oversample(df: DataFrame, key: str, label: str, feats: str, k: int = 5, seed
     drawn among its ``k`` nearest rows of the same label (Euclidean) and
     ``u`` in [0, 1]; parents are dealt round-robin in seeded-hash order and
     every draw is a hash of (key, child, seed), so results do not depend on
-    partitioning.  Only parents are compared with their label's rows, and the
-    nearest ``k`` are kept per parent before anything is collected.
+    partitioning.  Neighbours come from an exact search that prunes
+    candidates by projection, so no label is compared pair by pair.
     Output: key, label, ``synthetic`` flag, features array.
     """
     base = df.select(key, label, F.col(feats).alias("_x"))
@@ -68,13 +69,11 @@ def oversample(df: DataFrame, key: str, label: str, feats: str, k: int = 5, seed
     deficit = biggest - F.col("_c")
     n_children = (F.floor(deficit / F.col("_c")) + F.when(F.col("_p") < deficit % F.col("_c"), 1).otherwise(0)).cast("int")
     parents = pos.withColumn("_nc", n_children).filter(F.col("_nc") > 0)
-    cand = base.select(F.col(key).alias("_nk"), F.col(label).alias("_nl"), F.col("_x").alias("_y"))
-    dist = F.aggregate(F.zip_with("_x", "_y", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, z: s + z)
-    pairs = (parents.select(key, label, "_x", "_nc").join(cand, (F.col(label) == F.col("_nl")) & (F.col(key) != F.col("_nk")))
-             .withColumn("_d", dist))
-    w = Window.partitionBy(key).orderBy("_d", "_nk")
-    near = (pairs.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
-            .groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_r", "_y"))).alias("_nb")))
+    short = base.join(sizes.filter(F.col("_c") < biggest).select(label), label, "left_semi")
+    near = (nearest_neighbours(short, key, label, "_x", k, queries=parents.select(key), seed=seed)
+            .select(key, F.transform("neighbours", lambda n: F.struct(n["rank"].alias("_r"), n["vec"].alias("_y")))
+                    .alias("_nb"))
+            .filter(F.size("_nb") > 0))
     kids = (parents.join(near, key, "left")
             .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_nc") - 1))))
     nb = F.coalesce(F.col("_nb"), F.array(F.struct(F.lit(1).alias("_r"), F.col("_x").alias("_y"))))
