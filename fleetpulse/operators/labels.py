@@ -93,6 +93,28 @@ def global_position(df: DataFrame, order: Sequence[str | Column], group: str | N
     return res.drop("_pid", "_mid", "_first", "_off", "_tot")
 
 
+def running_totals(df: DataFrame, group: str, order: Sequence[str | Column], cols: Sequence[str],
+                   suffix: str = "_cum") -> DataFrame:
+    """Inclusive running sums of ``cols`` within ``group`` in ``order`` (unique within a group).
+
+    Same plan as :func:`global_position`: a range-partitioned sort, fixed by
+    a checkpoint; per-partition totals (partitions x groups rows, broadcast)
+    give each partition its offset; the running sum inside a partition never
+    spans more rows than that partition, however large the group.
+    """
+    srt = cut(df.orderBy(F.col(group), *[col_(c) for c in order]))
+    tagged = srt.withColumn("_pid", F.spark_partition_id())
+    part = tagged.groupBy("_pid", group).agg(*[F.sum(c).alias(f"_t{i}") for i, c in enumerate(cols)])
+    wg = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part.select("_pid", group, *[F.coalesce(F.sum(f"_t{i}").over(wg), F.lit(0)).alias(f"_o{i}")
+                                           for i in range(len(cols))])
+    inner = Window.partitionBy("_pid", group).orderBy(*[col_(c) for c in order]).rowsBetween(
+        Window.unboundedPreceding, 0)
+    res = tagged.join(F.broadcast(offsets), ["_pid", group])
+    return res.select(*df.columns, *[(F.col(f"_o{i}") + F.sum(c).over(inner)).alias(c + suffix)
+                                    for i, c in enumerate(cols)])
+
+
 def quintile_label(pos: str | Column, n: str | Column, labels: Sequence[str]) -> Column:
     """Label by position: ``labels[j]`` for the first ``i < (j + 1) * n / len(labels)`` not yet taken.
 

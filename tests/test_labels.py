@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.labels import global_position, quintile_label, trailing_count
+from fleetpulse.operators.labels import global_position, quintile_label, running_totals, trailing_count
 from fleetpulse.plans import labels as lb
 from tests.oracle import assert_same, duck
 
@@ -60,3 +60,15 @@ def test_recency_bounds(spark):
     df = spark.createDataFrame(rows, "id int, v string, d date, t string")
     got = {r["id"]: r["recent"] for r in trailing_count(df, "v", "d", F.col("t") == "corrective", 180).collect()}
     assert got == {1: 2, 2: 2, 3: 1, 4: 2, 5: 0}
+
+
+def test_running_totals_match_python_over_many_partitions(spark):
+    # made-up rows: group 0 holds most of them, spread over several sorted partitions
+    rows = [(0 if i % 4 else 1 + i % 3, i, (i * 37) % 11) for i in range(400)]
+    df = spark.createDataFrame(rows, "g int, o int, v int").repartition(7)
+    got = {(r["g"], r["o"]): r["v_cum"] for r in running_totals(df, "g", ["o"], ["v"]).collect()}
+    want, acc = {}, {}
+    for g, o, v in sorted(rows):
+        acc[g] = acc.get(g, 0) + v
+        want[(g, o)] = acc[g]
+    assert got == want
