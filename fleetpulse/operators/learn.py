@@ -189,12 +189,20 @@ def parallel(tasks: Sequence[Callable[[], object]], workers: int = 8) -> list:
 
 def out_of_fold(df: DataFrame, est, k: int, key: str = "vehicle_id", label: str = "label",
                 fold: str = "fold", train_prep: Callable[[DataFrame], DataFrame] | None = None,
-                keep: Sequence[str] = ()) -> DataFrame:
-    """Probabilities for every row from a model fitted on the other ``k - 1`` folds."""
+                keep: Sequence[str] = (), train_sets: Sequence[DataFrame] | None = None) -> DataFrame:
+    """Probabilities for every row from a model fitted on the other ``k - 1`` folds.
+
+    ``train_sets[i]``, when given, is the prepared training set of fold ``i``
+    (shared by several estimators); otherwise it is the other folds passed
+    through ``train_prep``.
+    """
     def one(i: int) -> DataFrame:
-        train = df.filter(F.col(fold) != i)
-        if train_prep is not None:
-            train = train_prep(train)
+        if train_sets is not None:
+            train = train_sets[i]
+        else:
+            train = df.filter(F.col(fold) != i)
+            if train_prep is not None:
+                train = train_prep(train)
         model = est.fit(train)
         return predict(est, model, df.filter(F.col(fold) == i), [key, fold, label, *keep])
     parts = parallel([lambda i=i: one(i) for i in range(k)])

@@ -124,7 +124,8 @@ def training_run(spark: SparkSession, base: str, as_of: str = fx.AS_OF, settings
         return cut(ov.select("vehicle_id", "label", to_vector("features").alias("features")))
 
     ests = {"boosted": s.boosted, "forest": s.forest, "neural": OrUniform(s.neural)}
-    oofs = parallel([lambda e=e: out_of_fold(labelled, e, s.k, train_prep=balance) for e in ests.values()], workers=3)
+    folds = parallel([lambda i=i: balance(labelled.filter(F.col("fold") != i)) for i in range(s.k)], workers=s.k)
+    oofs = parallel([lambda e=e: out_of_fold(labelled, e, s.k, train_sets=folds) for e in ests.values()], workers=3)
     oof = None
     for name, part in zip(ests, oofs):
         part = part.select("vehicle_id", F.lit(name).alias("model"), "fold", F.col("label").cast("int").alias("y"), "p")
