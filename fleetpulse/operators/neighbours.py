@@ -52,13 +52,17 @@ def nearest_neighbours(points: DataFrame, key: str, group: str, vec: str, k: int
     length).  ``queries`` is a frame of keys of ``points``.  Output: ``key`` and
     ``neighbours``, an array of ``(rank, key, vec, sq_dist)`` structs ordered
     by squared distance then key, excluding the row itself; shorter than ``k``
-    only when the group is.
+    only when the group is.  Rows with a null, NaN or infinite coordinate
+    have no distance: they are left out of the search and get an empty list.
     """
+    finite = F.forall(vec, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    points = points.filter(F.col(vec).isNotNull() & finite)
     dim = points.select(F.max(F.size(vec))).first()[0] or 0
     d1, d2 = _directions(max(int(dim), 1), seed)
     pts = points.select(key, group, vec, _dot(vec, d1).alias("_p1"), _dot(vec, d2).alias("_p2"))
     ranked = global_position(pts, ["_p1", key], group=group, out="_rk", total=None)
-    q = ranked if queries is None else ranked.join(queries.select(key).distinct(), key, "left_semi")
+    asked = points.select(key) if queries is None else queries.select(key).distinct()
+    q = ranked.join(asked, key, "left_semi")
 
     # 1. radius from the k rows before and after each query in first-projection order
     off = F.array(*[F.lit(i) for i in range(-k, k + 1) if i != 0])
@@ -99,4 +103,4 @@ def nearest_neighbours(points: DataFrame, key: str, group: str, vec: str, k: int
         F.struct(F.col("_n").alias("rank"), F.col("_nk").alias("key"), F.col("_y").alias("vec"),
                  F.col("_d").alias("sq_dist")))).alias("neighbours"))
     empty = F.array().cast(nb.schema["neighbours"].dataType)
-    return q.select(key).join(nb, key, "left").select(key, F.coalesce("neighbours", empty).alias("neighbours"))
+    return asked.join(nb, key, "left").select(key, F.coalesce("neighbours", empty).alias("neighbours"))
