@@ -418,6 +418,19 @@ FROM r GROUP BY vehicle_id
 """
 
 
+COMPONENT_FAILURE_PROBABILITY_SQL = """
+WITH km AS (SELECT vehicle_id, max(CAST(odometer_km AS DOUBLE)) AS km FROM telemetry_data GROUP BY vehicle_id),
+w(category, scale, shape) AS (VALUES ('Body', 600000.0, 1.8), ('Brakes', 120000.0, 2.0),
+  ('Electrical', 300000.0, 1.5), ('Engine', 450000.0, 2.5), ('Transmission', 350000.0, 2.2)),
+c AS (SELECT DISTINCT category FROM spare_parts_inventory WHERE category IS NOT NULL),
+per AS (SELECT km.vehicle_id, c.category, 1 - exp(-pow(km.km / w.scale, w.shape)) AS p
+        FROM km CROSS JOIN c LEFT JOIN w ON w.category = c.category)
+SELECT vehicle_id, category, p FROM per
+UNION ALL
+SELECT vehicle_id, 'any', CASE WHEN count(p) < count(*) THEN NULL ELSE 1 - product(1 - p) END FROM per GROUP BY vehicle_id
+"""
+
+
 def component_failure_probability(spark: SparkSession, base: str,
                                   wear: Mapping[str, tuple[float, float]] = WEAR_PARAMS) -> DataFrame:
     """Weibull wear-out probability per vehicle and part category, plus the any-category union.
@@ -432,9 +445,10 @@ def component_failure_probability(spark: SparkSession, base: str,
         F.array_sort(F.collect_set("category"))).scalar()
     scale = F.create_map(*[x for k, (s, _) in wear.items() for x in (F.lit(k), F.lit(float(s)))])
     shape = F.create_map(*[x for k, (_, b) in wear.items() for x in (F.lit(k), F.lit(float(b)))])
-    per = F.transform(cats, lambda c: F.struct(
+    per = F.transform("_cats", lambda c: F.struct(
         c.alias("category"),
         (F.lit(1.0) - F.exp(-F.pow(F.col("km") / F.element_at(scale, c), F.element_at(shape, c)))).alias("p")))
     survive = F.aggregate(per, F.lit(1.0), lambda a, s: a * (F.lit(1.0) - s["p"]))
     anyp = F.struct(F.lit("any").alias("category"), (F.lit(1.0) - survive).alias("p"))
-    return km.select("vehicle_id", F.inline(F.concat(per, F.array(anyp))))
+    # The category list becomes a column first: a subquery may not sit inside a lambda.
+    return km.withColumn("_cats", cats).select("vehicle_id", F.inline(F.concat(per, F.array(anyp))))

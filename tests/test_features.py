@@ -15,6 +15,7 @@ CASES = [
     (fx.last_n_readings, fx.LAST_N_READINGS_SQL, ["vehicle_id"]),
     (fx.sequence_summary_features, fx.SEQUENCE_SUMMARY_FEATURES_SQL, ["vehicle_id", "channel"]),
     (fx.sensor_out_of_range, fx.SENSOR_OUT_OF_RANGE_SQL, ["vehicle_id"]),
+    (fx.component_failure_probability, fx.COMPONENT_FAILURE_PROBABILITY_SQL, ["vehicle_id", "category"]),
 ]
 
 
