@@ -1,17 +1,25 @@
 """Exact k-nearest-neighbour search within groups, without comparing every pair of a group.
 
-Rows are projected on two fixed unit directions.  A projection never
-exceeds the Euclidean distance it comes from, so for a row ``x`` whose ``k``
-nearest rows lie within a radius ``r``, every one of them falls inside the
-square of half-width ``r`` around ``x``'s projections.  The search:
-
-1. ranks each group's rows by the first projection (a partitioned sort) and
-   measures ``x`` against the ``k`` rows before and after it in that order;
-   the ``k``-th smallest of those distances bounds ``x``'s true ``k``-th
-   neighbour distance, giving ``r``;
-2. buckets rows into square cells of the projection plane and joins each
-   ``x`` with the cells its square overlaps (an equi-join on group and cell);
-3. keeps, per ``x``, the ``k`` nearest of the rows that pass the exact tests.
+Rows holding the same vector are searched once: each distinct vector keeps
+only its ``k + 1`` smallest keys, so a vector copied over a third of all rows
+costs no more than any other.  Distinct vectors are projected on two fixed
+unit directions.  A projection never exceeds the Euclidean distance it comes
+from, so for a vector ``x`` whose ``k`` nearest other vectors lie within a
+radius ``r``, every one of them falls inside the square of half-width ``r``
+around ``x``'s projections.  The search:
+
+1. ranks each group's vectors by the first projection (a partitioned sort)
+   and measures ``x`` against the ``k`` vectors before and after it in that
+   order; the ``k``-th smallest of those distances bounds ``x``'s true
+   ``k``-th neighbour distance, giving ``r``;
+2. buckets vectors into square cells of the projection plane at every
+   power-of-two size that some query needs, and joins each ``x`` with the at
+   most four cells of the smallest size not below ``2r`` that its square
+   overlaps (an equi-join on group, size and cell), so dense and sparse
+   regions each get cells of their own scale;
+3. keeps, per ``x``, the vectors that pass the exact tests and rank within
+   ``k`` by distance (ties included), expands them to their kept keys, and
+   merges them with ``x``'s own copies into the ``k`` nearest rows per key.
 
 Every step is a join or aggregation keyed far finer than the group, so a
 group holding a third of all rows still spreads over all tasks.  The result
@@ -25,9 +33,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.labels import global_position
+from fleetpulse.session import cut
 
 # Slack on the radius so rounding in projections and distances never drops a true neighbour.
 RADIUS_SLACK = 1e-9
+# Cells are at least 2**-PRECISION_BITS of the largest projection, so cell numbers stay exact in a long.
+PRECISION_BITS = 50
 
 
 def _directions(dim: int, seed: int) -> np.ndarray:
@@ -56,51 +67,69 @@ def nearest_neighbours(points: DataFrame, key: str, group: str, vec: str, k: int
     have no distance: they are left out of the search and get an empty list.
     """
     finite = F.forall(vec, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    points = points.filter(F.col(vec).isNotNull() & finite)
-    dim = points.select(F.max(F.size(vec))).first()[0] or 0
-    d1, d2 = _directions(max(int(dim), 1), seed)
-    pts = points.select(key, group, vec, _dot(vec, d1).alias("_p1"), _dot(vec, d2).alias("_p2"))
-    ranked = global_position(pts, ["_p1", key], group=group, out="_rk", total=None)
+    points = points.filter(F.col(vec).isNotNull() & finite).select(key, group, vec)
     asked = points.select(key) if queries is None else queries.select(key).distinct()
-    q = ranked.join(asked, key, "left_semi")
 
-    # 1. radius from the k rows before and after each query in first-projection order
+    # copies: each distinct vector keeps its k + 1 smallest keys (limited before the shuffle)
+    first = Window.partitionBy(group, vec).orderBy(key)
+    kept = points.withColumn("_c", F.row_number().over(first)).filter(F.col("_c") <= k + 1)
+    vecs = cut(kept.groupBy(group, vec).agg(F.array_sort(F.collect_list(key)).alias("_keys"))
+               .withColumn("_vid", F.col("_keys")[0]))
+    owner = (points.join(asked, key, "left_semi").join(vecs.select(group, vec, "_vid"), [group, vec])
+             .select(key, "_vid"))
+
+    dim = vecs.select(F.max(F.size(vec))).first()[0] or 0
+    d1, d2 = _directions(max(int(dim), 1), seed)
+    pts = vecs.select("_vid", group, vec, _dot(vec, d1).alias("_p1"), _dot(vec, d2).alias("_p2"))
+    ranked = global_position(pts, ["_p1", "_vid"], group=group, out="_rk", total=None)
+    q = ranked.join(owner.select("_vid").distinct(), "_vid", "left_semi")
+
+    # 1. radius from the k vectors before and after each query vector in first-projection order
     off = F.array(*[F.lit(i) for i in range(-k, k + 1) if i != 0])
-    near_rank = q.select(key, group, vec, F.explode(F.transform(off, lambda o: F.col("_rk") + o)).alias("_rk"))
-    other = ranked.select(group, "_rk", F.col(key).alias("_nk"), F.col(vec).alias("_y"))
+    near_rank = q.select("_vid", group, vec, F.explode(F.transform(off, lambda o: F.col("_rk") + o)).alias("_rk"))
+    other = ranked.select(group, "_rk", F.col(vec).alias("_y"))
     seeds = (near_rank.join(other, [group, "_rk"])
-             .groupBy(key).agg(F.array_sort(F.collect_list(F.sqrt(squared_distance(vec, "_y")))).alias("_ds")))
+             .groupBy("_vid").agg(F.array_sort(F.collect_list(F.sqrt(squared_distance(vec, "_y")))).alias("_ds")))
     radius = F.element_at("_ds", F.least(F.size("_ds"), F.lit(k)))
-    qr = (q.join(seeds, key)
-          .select(key, group, vec, "_p1", "_p2", (radius * (1 + RADIUS_SLACK) + RADIUS_SLACK).alias("_r")))
-
-    # 2. cell width: the median positive radius, so a typical query spans a few cells per axis
-    width = F.coalesce(qr.filter(F.col("_r") > 2 * RADIUS_SLACK).select(F.percentile_approx("_r", 0.5)).scalar(),
-                       F.lit(1.0))
-    cell = lambda c: F.floor(c / width).cast("long")
-    pc = ranked.select(group, F.col(key).alias("_nk"), F.col(vec).alias("_y"),
-                       F.col("_p1").alias("_y1"), F.col("_p2").alias("_y2"),
-                       cell(F.col("_p1")).alias("_c1"), cell(F.col("_p2")).alias("_c2"))
-    extent = pc.groupBy(group).agg(F.min("_c1").alias("_lo1"), F.max("_c1").alias("_hi1"),
-                                   F.min("_c2").alias("_lo2"), F.max("_c2").alias("_hi2"))
-    span = lambda p, lo, hi: F.sequence(F.greatest(cell(F.col(p) - F.col("_r")), F.col(lo)),
-                                        F.least(cell(F.col(p) + F.col("_r")), F.col(hi)))
-    qc = (qr.join(extent, group)
-          .withColumn("_c1", F.explode(span("_p1", "_lo1", "_hi1")))
-          .withColumn("_c2", F.explode(span("_p2", "_lo2", "_hi2")))
-          .drop("_lo1", "_hi1", "_lo2", "_hi2"))
-
-    # 3. exact tests, then the k nearest per query
-    cand = (qc.join(pc, [group, "_c1", "_c2"])
-            .filter((F.col(key) != F.col("_nk"))
+
+    # 2. cell size: the smallest power of two not below 2r, floored relative to the largest projection
+    top = ranked.select(F.max(F.greatest(F.abs("_p1"), F.abs("_p2"))).alias("m")).select(
+        F.ceil(F.log2(F.greatest(F.col("m"), F.lit(1e-300)))) - PRECISION_BITS).scalar()
+    qr = (q.join(seeds, "_vid")
+          .select("_vid", group, vec, "_p1", "_p2", (radius * (1 + RADIUS_SLACK) + RADIUS_SLACK).alias("_r"))
+          .withColumn("_l", F.greatest(F.ceil(F.log2(2 * F.col("_r"))), top).cast("int")))
+    cell = lambda c: F.floor(c / F.pow(F.lit(2.0), F.col("_l"))).cast("long")
+    levels = qr.groupBy(group).agg(F.collect_set("_l").alias("_ls"))
+    pc = (ranked.join(levels, group).select(group, F.col("_vid").alias("_nv"), F.col(vec).alias("_y"),
+                                            F.col("_p1").alias("_y1"), F.col("_p2").alias("_y2"),
+                                            F.explode("_ls").alias("_l"))
+          .withColumn("_c1", cell(F.col("_y1"))).withColumn("_c2", cell(F.col("_y2"))))
+    span = lambda p: F.array_distinct(F.array(cell(F.col(p) - F.col("_r")), cell(F.col(p) + F.col("_r"))))
+    qc = qr.withColumn("_c1", F.explode(span("_p1"))).withColumn("_c2", F.explode(span("_p2")))
+
+    # 3. exact tests; other vectors ranked within k by distance, expanded to their kept keys
+    cand = (qc.join(pc, [group, "_l", "_c1", "_c2"])
+            .filter((F.col("_vid") != F.col("_nv"))
                     & (F.abs(F.col("_p1") - F.col("_y1")) <= F.col("_r"))
                     & (F.abs(F.col("_p2") - F.col("_y2")) <= F.col("_r")))
             .withColumn("_d", squared_distance(vec, "_y"))
             .filter(F.col("_d") <= F.col("_r") * F.col("_r")))
-    w = Window.partitionBy(key).orderBy("_d", "_nk")
-    top = cand.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= k)
-    nb = top.groupBy(key).agg(F.array_sort(F.collect_list(
-        F.struct(F.col("_n").alias("rank"), F.col("_nk").alias("key"), F.col("_y").alias("vec"),
-                 F.col("_d").alias("sq_dist")))).alias("neighbours"))
-    empty = F.array().cast(nb.schema["neighbours"].dataType)
-    return asked.join(nb, key, "left").select(key, F.coalesce("neighbours", empty).alias("neighbours"))
+    near = cand.withColumn("_n", F.rank().over(Window.partitionBy("_vid").orderBy("_d"))).filter(F.col("_n") <= k)
+    rows = (near.select("_vid", "_nv", "_d", "_y")
+            .join(vecs.select(F.col("_vid").alias("_nv"), F.col("_keys").alias("_nks")), "_nv")
+            .select("_vid", F.explode(F.transform("_nks", lambda nk: F.struct(
+                F.col("_d").alias("sq_dist"), nk.alias("key"), F.col("_y").alias("vec")))).alias("_row")))
+    others = rows.groupBy("_vid").agg(F.collect_list("_row").alias("_others"))
+
+    # 4. per key: own copies at distance 0, then the other vectors' rows; the k smallest by (distance, key)
+    own = F.transform(F.filter("_keys", lambda nk: nk != F.col(key)), lambda nk: F.struct(
+        F.lit(0.0).alias("sq_dist"), nk.alias("key"), F.col(vec).alias("vec")))
+    empty = F.array().cast(others.schema["_others"].dataType)
+    merged = F.slice(F.array_sort(F.concat(own, F.coalesce("_others", empty))), 1, k)
+    ranked_rows = F.transform(merged, lambda s, i: F.struct(
+        (i + 1).alias("rank"), s["key"].alias("key"), s["vec"].alias("vec"), s["sq_dist"].alias("sq_dist")))
+    per_key = (owner.join(vecs.select("_vid", vec, "_keys"), "_vid").join(others, "_vid", "left")
+               .select(key, ranked_rows.alias("neighbours")))
+    out_type = per_key.schema["neighbours"].dataType
+    return asked.join(per_key, key, "left").select(
+        key, F.coalesce("neighbours", F.array().cast(out_type)).alias("neighbours"))

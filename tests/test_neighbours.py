@@ -58,3 +58,14 @@ def test_rows_without_a_distance_sit_out(spark):
     qs = spark.createDataFrame([("a",), ("n",), ("z",)], "k string")
     got = {r["k"]: [n["key"] for n in r["neighbours"]] for r in nearest_neighbours(df, "k", "g", "x", 5, queries=qs).collect()}
     assert got == {"a": ["b", "c"], "n": [], "z": []}
+
+
+def test_a_vector_copied_over_many_rows(spark):
+    # made-up rows: a third of the group is one vector copied, next to a tight cluster and a wide cloud
+    rnd = random.Random(5)
+    rows = [("h%04d" % i, 0, [0.5, -0.5]) for i in range(120)]
+    rows += [("t%03d" % i, 0, [0.5 + rnd.gauss(0, 1e-6), -0.5 + rnd.gauss(0, 1e-6)]) for i in range(60)]
+    rows += [("w%03d" % i, 0, [rnd.gauss(0, 50), rnd.gauss(0, 50)]) for i in range(180)]
+    df = spark.createDataFrame(rows, "k string, g int, x array<double>").repartition(6)
+    got = {r["k"]: [n["key"] for n in r["neighbours"]] for r in nearest_neighbours(df, "k", "g", "x", 5).collect()}
+    assert got == brute(rows, 5)
