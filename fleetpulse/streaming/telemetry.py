@@ -131,7 +131,8 @@ def stream_rescore(spark: SparkSession, source: str, out: str, checkpoint: str,
                    scorer: Callable[[DataFrame, DataFrame], DataFrame], max_files: int | None = None) -> DataFrame:
     """Re-score the vehicles of each micro-batch over all their readings so far and upsert today's rows.
 
-    ``scorer(all_readings, vehicles)`` returns one health row per vehicle
+    ``scorer(readings, vehicles)`` gets every reading so far of the touched
+    vehicles and returns one health row per vehicle
     (``vehicle_id`` first).  Readings are appended to ``<out>/readings``; the
     day's rows in ``<out>/health`` are rewritten with the touched vehicles
     replaced and the others kept.
@@ -140,8 +141,11 @@ def stream_rescore(spark: SparkSession, source: str, out: str, checkpoint: str,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{readings_path}/batch_id={batch_id}")
-        allr = spark.read.parquet(readings_path).dropDuplicates(["telemetry_id"])
         touched = batch.select("vehicle_id").distinct()
+        # Copies of a reading share its vehicle, so keeping the touched vehicles first is exact and
+        # de-duplicates only their history, not the whole fleet's.
+        allr = (spark.read.parquet(readings_path).join(touched, "vehicle_id", "left_semi")
+                .dropDuplicates(["telemetry_id"]))
         fresh = scorer(allr, touched).withColumn("assessment_date", F.to_date(F.lit(as_of)))
         if path_exists(spark, health_path):
             old = spark.read.parquet(health_path).filter(F.col("assessment_date") == F.to_date(F.lit(as_of)))
