@@ -63,11 +63,12 @@ def nearest_neighbours(points: DataFrame, key: str, group: str, vec: str, k: int
     length).  ``queries`` is a frame of keys of ``points``.  Output: ``key`` and
     ``neighbours``, an array of ``(rank, key, vec, sq_dist)`` structs ordered
     by squared distance then key, excluding the row itself; shorter than ``k``
-    only when the group is.  Rows with a null, NaN or infinite coordinate
-    have no distance: they are left out of the search and get an empty list.
+    only when the group is.  Rows with a null group, or a null, NaN or
+    infinite coordinate, have no comparable distance: they are left out of
+    the search and get an empty list.
     """
     finite = F.forall(vec, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    points = points.filter(F.col(vec).isNotNull() & finite).select(key, group, vec)
+    points = points.filter(F.col(group).isNotNull() & F.col(vec).isNotNull() & finite).select(key, group, vec)
     asked = points.select(key) if queries is None else queries.select(key).distinct()
 
     # copies: each distinct vector keeps its k + 1 smallest keys (limited before the shuffle)

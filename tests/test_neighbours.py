@@ -53,11 +53,11 @@ def test_neighbours_for_queries_only_and_ranked(spark):
 def test_rows_without_a_distance_sit_out(spark):
     # made-up rows: one with NaN, one with a null coordinate, among ordinary ones
     rows = [("a", 0, [0.0, 0.0]), ("b", 0, [1.0, 0.0]), ("c", 0, [0.0, 2.0]),
-            ("n", 0, [float("nan"), 0.0]), ("z", 0, [None, 1.0])]
+            ("n", 0, [float("nan"), 0.0]), ("z", 0, [None, 1.0]), ("u", None, [0.0, 1.0])]
     df = spark.createDataFrame(rows, "k string, g int, x array<double>")
-    qs = spark.createDataFrame([("a",), ("n",), ("z",)], "k string")
+    qs = spark.createDataFrame([("a",), ("n",), ("z",), ("u",)], "k string")
     got = {r["k"]: [n["key"] for n in r["neighbours"]] for r in nearest_neighbours(df, "k", "g", "x", 5, queries=qs).collect()}
-    assert got == {"a": ["b", "c"], "n": [], "z": []}
+    assert got == {"a": ["b", "c"], "n": [], "z": [], "u": []}
 
 
 def test_a_vector_copied_over_many_rows(spark):
