@@ -21,6 +21,8 @@ from fleetpulse.sources.schema import struct_of
 from fleetpulse.sources.sinks import path_exists, write_daily
 
 DEDUP_DELAY = "1 hour"
+# Stored readings are partitioned by a hash bucket of the vehicle, so re-scoring reads only the touched buckets.
+VEHICLE_BUCKETS = 64
 LATE_AFTER_DAYS = 1
 
 
@@ -139,13 +141,18 @@ def stream_rescore(spark: SparkSession, source: str, out: str, checkpoint: str,
     """
     readings_path, health_path = f"{out}/readings", f"{out}/health"
 
+    bucket = F.pmod(F.xxhash64("vehicle_id"), F.lit(VEHICLE_BUCKETS)).cast("int")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{readings_path}/batch_id={batch_id}")
+        (batch.withColumn("vehicle_bucket", bucket).write.mode("overwrite").partitionBy("vehicle_bucket")
+         .parquet(f"{readings_path}/batch_id={batch_id}"))
         touched = batch.select("vehicle_id").distinct()
+        # At most VEHICLE_BUCKETS numbers reach the driver; they prune the folders read.
+        buckets = [r[0] for r in touched.select(bucket).distinct().collect()]
         # Copies of a reading share its vehicle, so keeping the touched vehicles first is exact and
         # de-duplicates only their history, not the whole fleet's.
-        allr = (spark.read.parquet(readings_path).join(touched, "vehicle_id", "left_semi")
-                .dropDuplicates(["telemetry_id"]))
+        allr = (spark.read.parquet(readings_path).filter(F.col("vehicle_bucket").isin(buckets))
+                .join(touched, "vehicle_id", "left_semi").dropDuplicates(["telemetry_id"]))
         fresh = scorer(allr, touched).withColumn("assessment_date", F.to_date(F.lit(as_of)))
         if path_exists(spark, health_path):
             old = spark.read.parquet(health_path).filter(F.col("assessment_date") == F.to_date(F.lit(as_of)))
