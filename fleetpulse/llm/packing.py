@@ -17,9 +17,11 @@ rows are packed as often as they occur; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,8 @@ from fleetpulse.session import work_dir
 
 TIERS = (512, 1024, 2048, 4096)
 END_ID = 2
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 500_000
+BEFORE_MARKS = re.compile(r"(?<=[^\W\d_])(?=[.,!?;:]+\s)")
 PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
          "window int, step_group int, ids binary")
 SCHEMA = pa.schema([(c.split()[0], {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[c.split()[1]])
@@ -39,27 +42,43 @@ SCHEMA = pa.schema([(c.split()[0], {"long": pa.int64(), "int": pa.int32(), "bina
 
 
 class ChunkEncoder:
-    """Token ids of texts, remembering the ids of chunks between blanks.
+    """Token ids of texts, remembering the ids of the chunks that they consist of.
 
-    The tokenizer drops white space and never joins ids across it, so a text's
-    ids are those of its chunks in turn.  The memory is emptied when full.
+    The tokenizer drops white space and case and never joins ids across white
+    space or between a letter and a mark, so a text's ids are those of its
+    words and marks in turn.  Chunks that haven't been met for long are
+    forgotten, which bounds the memory.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def chunks(self, text: str | None) -> list[str]:
+        text = BEFORE_MARKS.sub(" ", text or "")
+        if "\u03a3" not in text and is_normalized("NFC", text):  # a sigma's lower case depends on its place
+            text = text.lower()
+        return text.replace("\n", " ").split(" ")
+
+    def learn(self, chunks: set[str]) -> None:
+        if len(self.known) > CACHED_CHUNKS:
+            self.known, self.older = {}, self.known
+        new = []
+        for chunk in chunks.difference(self.known):
+            ids = self.older.get(chunk)
+            if ids is None:
+                new.append(chunk)
+            else:
+                self.known[chunk] = ids
+        for chunk, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[chunk] = np.array(e.ids, "<u4").tobytes()
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text, with the end-of-document id."""
-        chunks = [(x or "").replace("\n", " ").split(" ") for x in texts]
-        if len(self.known) > CACHED_CHUNKS:
-            self.known = {"": b""}
-        new = list(set().union(*chunks).difference(self.known))
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for chunk, e in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[chunk] = np.array(e.ids, "<u4").tobytes()
+        chunks = [self.chunks(x) for x in texts]
+        self.learn(set().union(*chunks))
         end = np.array([END_ID], "<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, x)) + end for x in chunks]
 
