@@ -101,7 +101,8 @@ class Scanner:
         """Place, notice, reduction and changes of every notice."""
         done = -1
         for cue in self.cue.finditer(text):
-            start = max(text.rfind("\n", 0, cue.start()), text.rfind(". ", 0, cue.start()) + 1, -1) + 1
+            line, sentence = (text.rfind(x, 0, cue.start()) for x in ("\n", ". "))
+            start = max(line + 1, sentence + 2 if sentence >= 0 else 0)
             if start <= done:
                 continue
             done = start

@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 SYMBOLS = b"#*$%&|<>_=~^{}[]\\"
 MARKS = b"!?;:\"'()/-"
@@ -179,7 +180,7 @@ def score(text: Column | str, model: Model | float) -> Column:
     if not isinstance(model, Model):
         return F.lit(float(model))
 
-    @F.pandas_udf("double")
+    @F.pandas_udf(DoubleType())
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             parts = [model.score(list(batch.iloc[i:i + 512])) for i in range(0, len(batch), 512)]

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import language, licenses, line_quality, mixing, packing, quality_rules, spotsigs
+from fleetpulse.llm import automata, language, licenses, line_quality, mixing, packing, quality_rules, spotsigs, suffix_runs
+from fleetpulse.llm import near_duplicates as minhash
 from fleetpulse.sources.tables import read_table
 
 
@@ -77,3 +78,22 @@ def fingerprints(spark: SparkSession, base: str) -> DataFrame:
         spotsigs.fingerprint(F.col("spots")).alias("fingerprint"), spotsigs.fingerprint(F.col("edited_spots")).alias("edited_fingerprint"),
         spotsigs.likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
         spotsigs.likeness(F.col("spots"), F.col("next.spots")).alias("near_next"))
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """The class of near duplicates that every document is in."""
+    return minhash.classified(read_table(spark, base, "documents", ["doc_id", "text"]))
+
+
+def repeated_strings_removed(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without its 400-byte strings that occur elsewhere too."""
+    docs = read_table(spark, base, "documents", ["doc_id", "text"])
+    counts = [F.col("result")[c].alias(c) for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")]
+    return suffix_runs.deduplicated(docs).select("doc.doc_id", *counts)
+
+
+def repeated_passages_removed(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without its 35-word passages that occur elsewhere too."""
+    docs = read_table(spark, base, "documents", ["doc_id", "text"])
+    counts = [F.col("result")[c].alias(c) for c in ("n_words", "n_removed", "kept_sha256")]
+    return automata.deduplicated(docs).select("doc.doc_id", *counts)

@@ -37,7 +37,7 @@ def any_of(words: list[str]) -> str:
 
 
 SKIPPED = rf"\P{{L}}++(?:{any_of(COMMON)}\P{{L}}++)*+"
-SPOT = rf"(?<!\p{{L}})(?=({any_of(COMMON)}(?:{SKIPPED}\p{{L}}++){{1,2}}+))"
+SPOT = rf"(?<!\p{{L}})(?=({any_of(COMMON)}(?:{SKIPPED}(?!{any_of(COMMON)})\p{{L}}++){{1,2}}+))"
 
 
 def spots(text: Column) -> Column:
