@@ -1,11 +1,12 @@
 """Telemetry as a stream: ingest, threshold alerts, per-day statistics and live re-scoring.
 
-Sources are folders where telemetry files arrive.  Every query keeps its
-progress in a checkpoint folder, so a stop and restart at any point neither
-loses nor repeats rows.  Re-sent readings are exact copies (same
-``received_at``), so de-duplication keys on ``telemetry_id`` within an
-event-time watermark on ``received_at``: the state stays bounded while copies,
-which arrive together, are dropped across micro-batches.
+Sources are folders where telemetry files arrive, in any order and however
+late.  Every query keeps its progress in a checkpoint folder, so a stop and
+restart at any point neither loses nor repeats rows.  Re-sent readings are
+exact copies, so each batch is checked against the stored ids of the same
+months of reading; only those are read, and no reading is ever too late.
+What a batch writes lies in folders of its own, which a repeated batch
+replaces.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from fleetpulse.session import cut
 from fleetpulse.sources.schema import struct_of
 from fleetpulse.sources.sinks import path_exists, write_daily
 
-DEDUP_DELAY = "1 hour"
 # Stored readings are partitioned by a hash bucket of the vehicle, so re-scoring reads only the touched buckets.
 VEHICLE_BUCKETS = 64
 LATE_AFTER_DAYS = 1
@@ -32,13 +32,26 @@ def clean_readings(df: DataFrame) -> DataFrame:
 
 
 def telemetry_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """Arriving telemetry files read with the declared schema, copies dropped within the watermark."""
+    """Arriving telemetry files read with the declared schema."""
     r = spark.readStream.schema(struct_of("telemetry_data"))
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    s = r.parquet(source).withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    return (s.withWatermark("_arrival", DEDUP_DELAY).dropDuplicatesWithinWatermark(["telemetry_id"])
-             .drop("_arrival"))
+    return r.parquet(source)
+
+
+def first_arrivals(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
+    """A batch's readings that no earlier batch brought, each once; their ids are added to ``store``."""
+    spark = batch.sparkSession
+    fresh, month = clean_readings(batch), F.trunc("reading_date", "month")
+    if path_exists(spark, store):
+        # One value per month of the batch reaches the driver, to read only those months' ids.
+        months = [r[0] for r in fresh.select(month).distinct().collect()]
+        seen = spark.read.parquet(store).filter((F.col("batch_id") != batch_id) & F.col("month").isin(months))
+        fresh = fresh.join(seen.select("telemetry_id"), "telemetry_id", "left_anti")
+    fresh = cut(fresh)
+    (fresh.select("telemetry_id", month.alias("month")).hint("rebalance", "month").write.mode("overwrite")
+     .partitionBy("month").parquet(f"{store}/batch_id={batch_id}"))
+    return fresh
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -62,10 +75,12 @@ def batch_ingest(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
-    """Continuous ingest into a parquet table partitioned by reading date (exactly-once file sink)."""
-    s = telemetry_stream(spark, source, max_files).withColumn("reading_date", F.to_date("timestamp"))
-    _run(s.writeStream.format("parquet").option("path", out).partitionBy("reading_date").outputMode("append"),
-         checkpoint)
+    """Continuous ingest into a parquet table partitioned by batch and reading date."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_arrivals(batch, batch_id, f"{checkpoint}/readings_seen")
+        (fresh.hint("rebalance", "reading_date").write.mode("overwrite").partitionBy("reading_date")
+         .parquet(f"{out}/batch_id={batch_id}"))
+    _run(telemetry_stream(spark, source, max_files).writeStream.foreachBatch(sink), checkpoint)
     return ingest_summary(spark.read.parquet(out))
 
 
@@ -85,9 +100,11 @@ def alerts_of(readings: DataFrame) -> DataFrame:
 
 def stream_alerts(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Threshold alerts from the stream into an append-only parquet sink; returns every alert written."""
-    _run(alerts_of(telemetry_stream(spark, source, max_files)).writeStream.format("parquet").option("path", out)
-         .outputMode("append"), checkpoint)
-    return spark.read.parquet(out)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_arrivals(batch, batch_id, f"{checkpoint}/readings_seen")
+        alerts_of(fresh).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    _run(telemetry_stream(spark, source, max_files).writeStream.foreachBatch(sink), checkpoint)
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def _day_partials(df: DataFrame) -> DataFrame:
@@ -124,7 +141,8 @@ def stream_daily_stats(spark: SparkSession, source: str, out: str, checkpoint: s
     merges all partials, so a reading counts in its day whenever it arrives.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _day_partials(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        fresh = first_arrivals(batch, batch_id, f"{checkpoint}/readings_seen")
+        _day_partials(fresh).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
     _run(telemetry_stream(spark, source, max_files).writeStream.foreachBatch(sink), checkpoint)
     return merge_day_partials(spark.read.parquet(out))
 
