@@ -7,15 +7,13 @@ import os
 
 import duckdb
 
-from fleetpulse.sources.schema import SOURCE_TABLES
-
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
-        p = os.path.join(base, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    for name in sorted(os.listdir(base)):
+        table, kind = os.path.splitext(name)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(base, name)}')")
     return con
 
 
