@@ -16,6 +16,11 @@ def argmax(p: str | Column) -> Column:
     return (F.array_position(a, F.array_max(a)) - 1).cast("int")
 
 
+def padded(p: str | Column, n: int) -> Column:
+    """The first ``n`` elements, with zeros for those that are missing."""
+    return F.slice(F.concat(col_(p), F.array(*[F.lit(0.0)] * n)), 1, n)
+
+
 def temperature_softmax(p: str | Column, t: str | Column | float, floor: float = 1e-10,
                         t_floor: float = 0.01) -> Column:
     """``softmax(ln(max(p, floor)) / max(T, t_floor))``, shifted by the row maximum for stability."""

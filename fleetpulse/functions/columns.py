@@ -18,7 +18,8 @@ def safe_ratio(num: str | Column, den: str | Column, floor: float = 1.0) -> Colu
 
 
 def clip(x: str | Column, lo: float, hi: float) -> Column:
-    return F.least(F.greatest(col_(x), F.lit(lo)), F.lit(hi))
+    """``x`` held between two bounds; null stays null."""
+    return F.when(col_(x).isNotNull(), F.least(F.greatest(col_(x), F.lit(lo)), F.lit(hi)))
 
 
 def map_values(x: str | Column, mapping: Mapping, default=None) -> Column:
@@ -78,7 +79,6 @@ def mean_half_up(x: str | Column, src_scale: int = 2, scale: int = 2) -> Column:
     """Mean of a decimal column rounded half away from zero to ``scale`` places, exactly (aggregate)."""
     unscaled = F.sum((col_(x) * 10 ** src_scale).cast("long"))
     n = F.count(col_(x))
-    shift = 10 ** (scale - src_scale) if scale >= src_scale else None
-    num = unscaled * shift if shift else unscaled
-    mag = _int_div(F.abs(num) * 2 + n, n * 2)
+    num, den = unscaled * 10 ** max(scale - src_scale, 0), n * 10 ** max(src_scale - scale, 0)
+    mag = _int_div(F.abs(num) * 2 + den, den * 2)
     return F.when(n > 0, F.signum(num) * mag / float(10 ** scale))

@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.arrays import normalise, uniform
+from fleetpulse.functions.arrays import normalise, padded, uniform
 from fleetpulse.operators.labels import global_position
 from fleetpulse.operators.neighbours import nearest_neighbours
 
@@ -89,6 +89,11 @@ def oversample(df: DataFrame, key: str, label: str, feats: str, k: int = 5, seed
 # ---- estimators -------------------------------------------------------------------------------------------
 
 
+def class_probabilities() -> Column:
+    """A fitted classifier's probabilities, one for each class even if the training rows lacked the last ones."""
+    return padded(vector_to_array(F.col("probability")), N_CLASSES)
+
+
 @dataclass(frozen=True)
 class Boosted:
     """Gradient-boosted trees, one binary ensemble per class, margins turned into probabilities by softmax."""
@@ -110,7 +115,7 @@ class Boosted:
         margins = vector_to_array(F.col("rawPrediction"))
         m = F.array_max(margins)
         e = F.transform(margins, lambda z: F.exp(2.0 * (z - m)))
-        return normalise(e)
+        return normalise(padded(e, N_CLASSES))
 
 
 @dataclass(frozen=True)
@@ -125,7 +130,7 @@ class Forest:
                                       seed=self.seed).fit(df)
 
     def probs(self, model, df: DataFrame) -> Column:
-        return normalise(vector_to_array(F.col("probability")))
+        return normalise(class_probabilities())
 
 
 @dataclass(frozen=True)
@@ -140,7 +145,7 @@ class Neural:
                                               seed=self.seed).fit(df)
 
     def probs(self, model, df: DataFrame) -> Column:
-        return normalise(vector_to_array(F.col("probability")))
+        return normalise(class_probabilities())
 
 
 @dataclass(frozen=True)
@@ -156,22 +161,15 @@ class Linear:
                                   elasticNetParam=self.elastic, maxIter=self.iters, standardization=False).fit(df)
 
     def probs(self, model, df: DataFrame) -> Column:
-        return normalise(vector_to_array(F.col("probability")))
+        return normalise(class_probabilities())
 
 
 @dataclass(frozen=True)
-class OrUniform:
-    """Wraps an estimator: when it cannot be fitted, every row gets the uniform 1/5 distribution."""
-    inner: object
+class Uniform:
+    """Stands in for a model family that can't be trained: every row gets the uniform 1/5 distribution."""
 
     def fit(self, df: DataFrame):
-        try:
-            return self.inner.fit(df)
-        except Exception:
-            return None
-
-    def probs(self, model, df: DataFrame) -> Column:
-        return self.inner.probs(model, df)
+        return None
 
 
 def predict(est, model, df: DataFrame, keep: Sequence[str]) -> DataFrame:

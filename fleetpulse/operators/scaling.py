@@ -45,7 +45,11 @@ def profile_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def standardise_wide(df: DataFrame, key: str, cols: Sequence[str], spread: str = "pop") -> DataFrame:
     """Replace each column by ``(x - mean) / sd`` (population sd by default); 0 where sd is 0."""
-    m = moments(df, cols)
+    return standardise_with(df, key, cols, moments(df, cols), spread)
+
+
+def standardise_with(df: DataFrame, key: str, cols: Sequence[str], m: dict[str, float | None], spread: str = "pop") -> DataFrame:
+    """The same with moments taken earlier, as when a saved model scores new rows."""
     out = []
     for c in cols:
         sd = m[f"{c}__sdp"] if spread == "pop" else m[f"{c}__sd"]

@@ -12,13 +12,13 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.arrays import argmax, temperature_softmax, weighted_sum
 from fleetpulse.functions.columns import clip, decode
-from fleetpulse.operators.learn import Forest, Linear, out_of_fold, parallel, predict
+from fleetpulse.operators.learn import Forest, Linear, class_probabilities, out_of_fold, parallel, predict
 from fleetpulse.operators.metrics import auc_ovr, class_report, confusion, roc_points
 from fleetpulse.plans import features as fx
 from fleetpulse.plans.labels import (
@@ -27,7 +27,8 @@ from fleetpulse.plans.labels import (
 from fleetpulse.plans.modeling import MODELS, training_run
 from fleetpulse.session import cut, work_dir
 from fleetpulse.sources.schema import LABELS
-from fleetpulse.sources.sinks import write_daily, write_json
+from fleetpulse.sources.sinks import tables_state, write_daily, write_json
+from fleetpulse.sources.tables import read_table
 
 STRATEGIES = ["simple_average", "weighted_blend", "linear_stacking", "forest_stacking"]
 T_MIN, T_MAX = 0.1, 10.0
@@ -144,7 +145,7 @@ _RUNS: dict = {}
 
 
 def ensemble_run(spark: SparkSession, base: str, as_of: str = fx.AS_OF, budget: int = 300) -> EnsembleRun:
-    key = (spark.sparkContext.applicationId, base, as_of, budget)
+    key = (spark.sparkContext.applicationId, tables_state(spark, base), as_of, budget)
     if key in _RUNS:
         return _RUNS[key]
     tr = training_run(spark, base, as_of)
@@ -159,7 +160,7 @@ def ensemble_run(spark: SparkSession, base: str, as_of: str = fx.AS_OF, budget:
                                stacked_features(wide).alias("features")))
     n = stack_in.count()
     lin, fst = Linear(c=0.5), Forest(trees=100, depth=5, min_leaf=10)
-    lin_oof, fst_oof = parallel([lambda: out_of_fold(stack_in, _Sized(lin, n), 5, keep=["y"]),
+    lin_oof, fst_oof = parallel([lambda: out_of_fold(stack_in, lin, 5, keep=["y"]),
                                  lambda: out_of_fold(stack_in, fst, 5, keep=["y"])], workers=2)
     meta_linear, meta_forest = parallel([lambda: lin.fit(stack_in, n), lambda: fst.fit(stack_in)], workers=2)
     strategies = {
@@ -190,19 +191,6 @@ def ensemble_run(spark: SparkSession, base: str, as_of: str = fx.AS_OF, budget:
     return run
 
 
-class _Sized:
-    """Estimator wrapper that passes a known row count to a linear model's regularisation."""
-
-    def __init__(self, est: Linear, n: int):
-        self.est, self.n = est, n
-
-    def fit(self, df: DataFrame):
-        return self.est.fit(df, self.n)
-
-    def probs(self, model, df: DataFrame) -> Column:
-        return self.est.probs(model, df)
-
-
 def champion_oof(spark: SparkSession, base: str, as_of: str = fx.AS_OF) -> DataFrame:
     er = ensemble_run(spark, base, as_of)
     return er.strategies[er.champion]
@@ -256,7 +244,8 @@ def meta_model_coefficients(spark: SparkSession, base: str) -> DataFrame:
     """Coefficients of the linear meta-model fitted on all vehicles, per class, source model and input class."""
     er = ensemble_run(spark, base)
     coef = er.meta_linear.coefficientMatrix.toArray()
-    rows = [(c, MODELS[j // 5], j % 5, float(coef[c][j])) for c in range(coef.shape[0]) for j in range(coef.shape[1])]
+    # A class without a vehicle has no coefficients of its own.
+    rows = [(c, MODELS[j // 5], j % 5, float(coef[c][j]) if c < coef.shape[0] else 0.0) for c in range(5) for j in range(coef.shape[1])]
     return spark.createDataFrame(rows, "class_idx int, model string, input_class int, coefficient double")
 
 
@@ -298,27 +287,22 @@ def roc_curve_points(spark: SparkSession, base: str) -> DataFrame:
 def champion_probabilities(spark: SparkSession, base: str, as_of: str = fx.AS_OF) -> DataFrame:
     """Final class probabilities for every vehicle from the full-data models and the champion strategy."""
     tr, er = training_run(spark, base, as_of), ensemble_run(spark, base, as_of)
-    parts = []
-    for m in MODELS:
-        est = {"boosted": _est(tr, "boosted"), "forest": _est(tr, "forest"), "neural": _est(tr, "neural")}[m]
-        parts.append(predict(est, tr.models[m], tr.matrix, ["vehicle_id"]).withColumn("model", F.lit(m)))
+    registered = tr.matrix.join(read_table(spark, base, "vehicles", ["vehicle_id"]), "vehicle_id", "left_semi")
+    parts = [predict(tr.estimators[m], tr.models[m], registered, ["vehicle_id"]).withColumn("model", F.lit(m)) for m in MODELS]
+    meta = er.meta_forest if er.champion == "forest_stacking" else er.meta_linear
+    return by_champion(parts, er.temps, er.weights, er.champion, meta)
+
+
+def by_champion(parts: list[DataFrame], temps: DataFrame, weights: dict, champion: str, meta) -> DataFrame:
+    """Calibrated probabilities of the three models, combined by the champion strategy."""
     allp = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    wide = wide_by_model(apply_temperature(allp, er.temps), "q")
-    champ = er.champion
-    if champ == "simple_average":
+    wide = wide_by_model(apply_temperature(allp, temps), "q")
+    if champion == "simple_average":
         return wide.select("vehicle_id", blend(wide).alias("p"))
-    if champ == "weighted_blend":
-        return wide.select("vehicle_id", blend(wide, er.weights).alias("p"))
+    if champion == "weighted_blend":
+        return wide.select("vehicle_id", blend(wide, weights).alias("p"))
     x = wide.select("vehicle_id", stacked_features(wide).alias("features"))
-    meta = er.meta_linear if champ == "linear_stacking" else er.meta_forest
-    return meta.transform(x).select("vehicle_id", vector_to_array("probability").alias("p"))
-
-
-def _est(tr, name: str):
-    from fleetpulse.operators.learn import OrUniform
-    from fleetpulse.plans.modeling import Settings
-    s = Settings()
-    return {"boosted": s.boosted, "forest": s.forest, "neural": OrUniform(s.neural)}[name]
+    return meta.transform(x).select("vehicle_id", class_probabilities().alias("p"))
 
 
 def fuse(a: DataFrame, b: DataFrame, weight: float = TEMPORAL_WEIGHT) -> DataFrame:

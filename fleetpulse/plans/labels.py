@@ -164,7 +164,7 @@ def label_verification_report(spark: SparkSession, base: str, as_of: str = AS_OF
     """Label counts and percentages in label order, with the balance flag over all labels."""
     d = label_distribution_of(labelled_records(spark, base, as_of))
     ok = d.select(F.bool_and(F.abs(F.col("pct") - 20.0) <= 1.0)).scalar()
-    return d.select(F.col("ord").cast("int"), "vehicle_status", "cnt", "pct", ok.alias("balanced"))
+    return d.select(F.col("ord").cast("int"), "vehicle_status", "cnt", "pct", ok.alias("balanced")).orderBy("ord")
 
 
 def status_action_mapping(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:

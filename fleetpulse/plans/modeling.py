@@ -5,39 +5,43 @@ per vehicle, nulls filled with 0).  Training takes labelled vehicles (label =
 latest service label), deals them into stratified folds, oversamples short
 labels inside each training fold only, and produces out-of-fold class
 probabilities of three model families.  The training stage is checkpointed
-and kept for the rest of the application, so the calibration, blending and
-reporting jobs that follow reuse one fitted run instead of refitting.
+and kept for the rest of the application while the tables stay as they are, so
+the calibration, blending and reporting jobs that follow reuse one fitted run.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.learn import (
-    Boosted, Forest, Linear, Neural, OrUniform, features_vector, oversample, out_of_fold, parallel, poisson_weight,
+    Boosted, Forest, Linear, Neural, Uniform, features_vector, oversample, out_of_fold, parallel, poisson_weight,
     stratified_folds, to_vector, unit_hash,
 )
-from fleetpulse.operators.scaling import fill_numeric, standardise_wide
+from fleetpulse.operators.scaling import fill_numeric, moments, standardise_with
 from fleetpulse.plans import features as fx
 from fleetpulse.plans.labels import decayed_fault_score, labelled_records, vehicle_labels_of
 from fleetpulse.plans.profile import standardised_features
 from fleetpulse.session import cut, work_dir
-from fleetpulse.sources.sinks import log_run, write_features
+from fleetpulse.sources.sinks import log_run, tables_state, write_features
 
 MODELS = ["boosted", "forest", "neural"]
 
 # ---- feature matrix --------------------------------------------------------------------------------------
 
 
-def feature_matrix(spark: SparkSession, base: str, as_of: str = fx.AS_OF) -> DataFrame:
-    """One wide row per registered vehicle: profile, telemetry, fuel, trips, faults; numeric nulls as 0."""
+def feature_matrix(spark: SparkSession, base: str, as_of: str = fx.AS_OF, others: DataFrame | None = None) -> DataFrame:
+    """One wide row per registered vehicle: profile, telemetry, fuel, trips, faults; numeric nulls as 0.
+
+    Vehicles of ``others`` that the registry lacks get a row as well.
+    """
     r = fx.telemetry_readings(spark, base)
     parts = [
         fx.telemetry_stats_of(r),
@@ -51,6 +55,8 @@ def feature_matrix(spark: SparkSession, base: str, as_of: str = fx.AS_OF) -> Dat
         .withColumnRenamed("total_score", "fault_total_score").withColumnRenamed("major_count", "fault_major_count"),
     ]
     m = fx.vehicle_profile_features(spark, base, as_of)
+    if others is not None:
+        m = m.join(others.select("vehicle_id").distinct(), "vehicle_id", "full")
     for p in parts:
         m = m.join(p, "vehicle_id", "left")
     return fill_numeric(m)
@@ -89,31 +95,35 @@ class TrainingRun:
     matrix: DataFrame          # vehicle_id, features (standardised vector), label_idx (null when unlabelled)
     labelled: DataFrame        # vehicle_id, label, fold, features
     oof: DataFrame             # vehicle_id, model, fold, y, p
+    estimators: dict
     models: dict
     feature_order: list
+    moments: dict
     out_dir: str
 
 
 _RUNS: dict = {}
 
 
-def _standardised_matrix(spark: SparkSession, base: str, as_of: str) -> tuple[DataFrame, list[str]]:
+def _standardised_matrix(spark: SparkSession, base: str, as_of: str) -> tuple[DataFrame, list[str], dict]:
+    """Key, standardised features and label of every vehicle, the features' order and their moments."""
     lab = vehicle_labels_of(labelled_records(spark, base, as_of)).select("vehicle_id", "label_idx")
-    m = cut(feature_matrix(spark, base, as_of))
+    m = cut(feature_matrix(spark, base, as_of, lab))
     cols = feature_columns(m)
-    z = standardise_wide(m, "vehicle_id", cols)
+    found = moments(m, cols)
+    z = standardise_with(m, "vehicle_id", cols, found)
     z = features_vector(z, cols).select("vehicle_id", "features").join(lab, "vehicle_id", "left")
-    return cut(z), cols
+    return cut(z), cols, found
 
 
 def training_run(spark: SparkSession, base: str, as_of: str = fx.AS_OF, settings: Settings | None = None) -> TrainingRun:
     """Fit the three model families out of fold (cached per application, inputs and settings)."""
     s = settings or Settings()
-    key = (spark.sparkContext.applicationId, base, as_of, repr(s))
+    key = (spark.sparkContext.applicationId, tables_state(spark, base), as_of, repr(s))
     if key in _RUNS:
         return _RUNS[key]
     out = work_dir(spark, "health_model_training")
-    matrix, cols = _standardised_matrix(spark, base, as_of)
+    matrix, cols, found = _standardised_matrix(spark, base, as_of)
     labelled = stratified_folds(matrix.filter(F.col("label_idx").isNotNull()), "vehicle_id", "label_idx", s.k, s.seed)
     labelled = cut(labelled.withColumn("label", F.col("label_idx").cast("double")))
 
@@ -123,7 +133,11 @@ def training_run(spark: SparkSession, base: str, as_of: str = fx.AS_OF, settings
         # Iterative fitters scan their input many times: materialise the balanced set once.
         return cut(ov.select("vehicle_id", "label", to_vector("features").alias("features")))
 
-    ests = {"boosted": s.boosted, "forest": s.forest, "neural": OrUniform(s.neural)}
+    # The neural family needs two labels to tell apart in every training set; without them all folds get uniform rows.
+    fewest = labelled.groupBy("label_idx").agg(F.count_distinct("fold").alias("n")).filter("n > 1").count()
+    if fewest < 2:
+        logging.getLogger(__name__).warning("neural model not trained: fewer than two labels in some training folds")
+    ests = {"boosted": s.boosted, "forest": s.forest, "neural": s.neural if fewest >= 2 else Uniform()}
     folds = parallel([lambda i=i: balance(labelled.filter(F.col("fold") != i)) for i in range(s.k)], workers=s.k)
     oofs = parallel([lambda e=e: out_of_fold(labelled, e, s.k, train_sets=folds) for e in ests.values()], workers=3)
     oof = None
@@ -139,7 +153,7 @@ def training_run(spark: SparkSession, base: str, as_of: str = fx.AS_OF, settings
             mdl.write().overwrite().save(f"{out}/models/{name}")
     spark.createDataFrame([(json.dumps(cols),)], "feature_order string").write.mode("overwrite").json(
         f"{out}/feature_order")
-    run = TrainingRun(matrix, labelled, oof, models, cols, out)
+    run = TrainingRun(matrix, labelled, oof, ests, models, cols, found, out)
     _RUNS[key] = run
     return run
 
@@ -271,26 +285,47 @@ def feature_relevance_ranking(spark: SparkSession, base: str, as_of: str = fx.AS
                                                    F.col("col.relevance").alias("relevance"))
 
 
-def bootstrap_uncertainty(spark: SparkSession, base: str, as_of: str = fx.AS_OF, members: int = 30,
-                          seed: int = 11) -> DataFrame:
-    """Mean over classes of the population std of class probability across seeded bootstrap members."""
-    j, cols = _labelled_telemetry(spark, base, as_of)
+def bootstrap_members(spark: SparkSession, base: str, as_of: str = fx.AS_OF, members: int = 30,
+                      seed: int = 11) -> list[list[list[float]]]:
+    """Per seeded bootstrap member and class, the weights of the telemetry features and then the intercept."""
+    j, _ = _labelled_telemetry(spark, base, as_of)
     n = j.count()
-    allv = features_vector(standardised_features(spark, base), cols).select("vehicle_id", "features")
 
-    def member(b: int) -> DataFrame:
+    def member(b: int) -> list[list[float]]:
         w = j.withColumn("w", poisson_weight(unit_hash("vehicle_id", F.lit(b), seed=seed)))
         model = LogisticRegression(family="multinomial", regParam=1.0 / max(n, 1), maxIter=50,
                                    weightCol="w", standardization=False).fit(w)
-        return model.transform(allv).select("vehicle_id", F.lit(b).alias("member"),
-                                             vector_to_array("probability").alias("p"))
-    parts = parallel([lambda b=b: member(b) for b in range(members)])
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    long = allp.select("vehicle_id", "member", F.posexplode("p").alias("c", "pc"))
-    sd = long.groupBy("vehicle_id", "c").agg(F.stddev_pop("pc").alias("sd"))
-    return sd.groupBy("vehicle_id").agg(F.avg("sd").alias("uncertainty"))
+        return [[*map(float, w), float(b0)] for w, b0 in zip(model.coefficientMatrix.toArray(), model.interceptVector)]
+    return parallel([lambda b=b: member(b) for b in range(members)])
+
+
+def uncertainty_of(z: DataFrame, cols: list[str], members: list[list[list[float]]]) -> DataFrame:
+    """Spread of the members' class probabilities for standardised features, evaluated inside each row."""
+    x = F.array(*[F.col(c) for c in cols], F.lit(1.0))
+    total = lambda a: F.aggregate(a, F.lit(0.0), lambda s, v: s + v)
+
+    def softmax(logits: Column) -> Column:
+        e = F.transform(logits, lambda v: F.exp(v - F.array_max(logits)))
+        return F.transform(e, lambda v: v / total(e))
+
+    rows = z.select("vehicle_id", x.alias("x"), F.from_json(F.lit(json.dumps(members)), "array<array<array<double>>>").alias("w"))
+    logits = F.transform("w", lambda m: F.transform(m, lambda w: total(F.zip_with(w, "x", lambda a, b: a * b))))
+    rows = rows.select("vehicle_id", logits.alias("logits")).select("vehicle_id", F.transform("logits", softmax).alias("p"))
+
+    def spread_of(c: int) -> Column:
+        of = F.transform("p", lambda p: p[c])
+        mean = total(of) / len(members)
+        return F.sqrt(total(F.transform(of, lambda v: (v - mean) * (v - mean))) / len(members))
+
+    spread = [spread_of(c) for c in range(len(members[0]))]
+    return rows.select("vehicle_id", (sum(spread[1:], spread[0]) / len(spread)).alias("uncertainty"))
+
+
+def bootstrap_uncertainty(spark: SparkSession, base: str, as_of: str = fx.AS_OF, members: int = 30,
+                          seed: int = 11) -> DataFrame:
+    """Mean over classes of the population std of class probability across seeded bootstrap members."""
+    return uncertainty_of(standardised_features(spark, base), fx.TELEMETRY_STAT_COLUMNS,
+                          bootstrap_members(spark, base, as_of, members, seed))
 
 
 
@@ -306,7 +341,7 @@ def hyperparameter_search(spark: SparkSession, base: str, as_of: str = fx.AS_OF,
                           seed: int = 42, k: int = 3) -> DataFrame:
     """Mean 3-fold cross-validated log loss of each seeded trial; the lowest is marked best."""
     from fleetpulse.operators.learn import log_loss
-    matrix, _ = _standardised_matrix(spark, base, as_of)
+    matrix, _, _ = _standardised_matrix(spark, base, as_of)
     lab = stratified_folds(matrix.filter(F.col("label_idx").isNotNull()), "vehicle_id", "label_idx", k, seed)
     lab = cut(lab.withColumn("label", F.col("label_idx").cast("double")))
     settings = search_trials(trials, seed)

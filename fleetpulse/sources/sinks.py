@@ -32,6 +32,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def tables_state(spark: SparkSession, base: str) -> tuple:
+    """Path, size and time of every file in a folder of tables; differs once a table has changed."""
+    fs, p = _hadoop_fs(spark, base)
+    files, state = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        state.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(state))
+
+
 def write_table_version(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as the next version ``<root>/<name>/v=<k>`` and return its path.
 
@@ -52,8 +62,11 @@ def read_latest_version(spark: SparkSession, root: str, name: str) -> DataFrame
 
 
 def write_daily(df: DataFrame, path: str, date_col: str) -> None:
-    """Replace exactly the ``date_col`` partitions present in ``df``; other dates stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the ``date_col`` partitions present in ``df``; other dates stay untouched.
+
+    Rows are first gathered by date, which keeps files few; dates with many rows are spread over several tasks.
+    """
+    (df.hint("rebalance", date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(date_col).parquet(path))
 
 

@@ -36,12 +36,12 @@ def as_double(*names: str) -> list[Column]:
 def readings(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
     """Telemetry rows with each ``telemetry_id`` once (re-sent copies are identical rows).
 
-    The de-duplication shuffles on ``telemetry_id``, which spreads evenly even
-    when one vehicle sends a large share of all readings; per-vehicle
+    Copies are dropped by a hash of the selected columns, which spreads evenly
+    even when one vehicle sends a large share of all readings; per-vehicle
     aggregates afterwards combine map-side, so a hot vehicle never lands in
-    one task whole.
+    one task whole.  Jobs that use the same columns share one such shuffle.
     """
     cols = list(dict.fromkeys(["telemetry_id", "vehicle_id", *columns]))
     decimals = {n for n, t in TABLE_COLUMNS["telemetry_data"] if t.typeName() == "decimal"}
-    df = read_table(spark, base, "telemetry_data", cols).dropDuplicates(["telemetry_id"])
+    df = read_table(spark, base, "telemetry_data", cols).distinct()
     return df.select(*[F.col(c).cast("double").alias(c) if c in decimals else F.col(c) for c in cols])

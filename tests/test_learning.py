@@ -1,10 +1,12 @@
 """Laws of the learned operators (folds, oversampling, models, calibration, blends, metrics)."""
 
 import math
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetpulse.operators import learn as lr
 from fleetpulse.operators.learn import oversample, stratified_folds
 from fleetpulse.operators.metrics import auc_ovr, confusion, roc_points
 from fleetpulse.plans import ensemble as en
@@ -130,17 +132,31 @@ def test_bootstrap_uncertainty_bounds(spark, sf001):
     assert rows and all(0 <= r["uncertainty"] <= 0.5 for r in rows)
 
 
-def test_unfittable_model_falls_back_to_uniform(spark):
-    from fleetpulse.operators.learn import OrUniform, predict
+def test_untrainable_family_gives_uniform_rows(spark):
+    df = spark.createDataFrame([("v1",), ("v2",)], "vehicle_id string")
+    rows = lr.predict(lr.Uniform(), lr.Uniform().fit(df), df, ["vehicle_id"]).collect()
+    assert all(r["p"] == [0.2] * 5 for r in rows)
 
-    class Broken:
-        def fit(self, df):
-            raise RuntimeError("no model")
 
-        def probs(self, model, df):
-            raise AssertionError
+def test_five_probabilities_without_the_last_label(spark):
+    """Training rows made up for the test, none of them labelled 4."""
+    df = spark.createDataFrame([(f"v{i}", float(i % 4), [float(i % 4), float(i % 3)]) for i in range(60)], "vehicle_id string, label double, x array<double>")
+    df = df.select("vehicle_id", "label", lr.to_vector("x").alias("features"))
+    for est in (lr.Forest(trees=5, depth=3), lr.Linear(), lr.Neural(hidden=4, iters=5), lr.Boosted(rounds=2, depth=2)):
+        rows = lr.predict(est, est.fit(df), df, ["vehicle_id"]).collect()
+        assert all(len(r["p"]) == 5 and abs(sum(r["p"]) - 1) < 1e-9 for r in rows)
 
-    est = OrUniform(Broken())
-    df = spark.createDataFrame([("v1",), ("v2",)], "vehicle_id string")
-    rows = predict(est, est.fit(df), df, ["vehicle_id"]).collect()
-    assert all(r["p"] == [0.2] * 5 for r in rows)
+
+def test_every_labelled_vehicle_is_trained_on_in_its_own_fold(spark, sf001):
+    folds = {r["vehicle_id"]: r["fold"] for r in md.stratified_folds_of_vehicles(spark, sf001).collect()}
+    registry = {r["vehicle_id"] for r in spark.read.parquet(f"{sf001}/vehicles.parquet").select("vehicle_id").collect()}
+    assert set(folds) - registry
+    for model in md.MODELS:
+        assert {r["vehicle_id"]: r["fold"] for r in md.model_oof(spark, sf001, model).collect()} == folds
+
+
+def test_null_stays_null_between_bounds_and_means_round_to_fewer_places(spark):
+    from fleetpulse.functions.columns import clip, mean_half_up
+    df = spark.createDataFrame([(None, Decimal("1.2345")), (2.0, Decimal("1.2355"))], "x double, d decimal(8,4)")
+    assert [r[0] for r in df.select(clip("x", 0.0, 1.0)).collect()] == [None, 1.0]
+    assert df.select(mean_half_up("d", 4, 2)).first()[0] == 1.24
