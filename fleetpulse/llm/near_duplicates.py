@@ -145,17 +145,20 @@ def likely_links(least: float, block: int):
 
 def candidates(texts: DataFrame, threshold: float, block: int = 512) -> DataFrame:
     """Likely links ``a``-``b`` between the rows ``copy, bands, sketch``, one for each distinct text."""
-    each = texts.select("copy", "bands", F.posexplode("bands").alias("band", "key"))
-    sizes = each.groupBy("key").agg(F.count("*").alias("n"), F.min("copy").alias("lead")).filter("n > 1")
-    shared = each.select("copy", "band", "key", "bands").join(sizes, "key")
+    each = texts.select("copy", F.posexplode("bands").alias("band", "key"))
+    sizes = each.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = each.join(sizes, "key")
     # A large group is divided by each of the next bands, and by hash where even that may leave too many; one link to its first text holds it together.
     other = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda j: F.xxhash64(
         "key", F.get("bands", (F.col("band") + j) % BANDS), F.pmod(F.xxhash64("copy", j), F.ceil(F.col("n") / (16 * block)))))
     keys = F.when(F.col("n") > block, other).otherwise(F.array("key"))
-    grouped = shared.select("copy", F.explode(keys).alias("key")).join(texts.select("copy", "sketch"), "copy")
+    grouped = shared.join(texts.select("copy", "bands", "sketch"), "copy").select("copy", "sketch", F.explode(keys).alias("key"))
+    kind = texts.schema["copy"].dataType.simpleString()
     links = (grouped.repartition("key").sortWithinPartitions("key", "copy").select("key", "copy", "sketch")
-             .mapInPandas(likely_links(threshold - 0.12, block), "a string, b string"))
-    leads = shared.filter((F.col("n") > block) & (F.col("copy") != F.col("lead"))).select(F.col("lead").alias("a"), F.col("copy").alias("b"))
+             .mapInPandas(likely_links(threshold - 0.12, block), f"a {kind}, b {kind}"))
+    large = shared.filter(F.col("n") > block).select("key", "copy")
+    leads = (large.join(large.groupBy("key").agg(F.min("copy").alias("lead")), "key").filter("copy <> lead")
+             .select(F.col("lead").alias("a"), F.col("copy").alias("b")))
     return links.unionByName(leads).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -171,23 +174,23 @@ def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def row_key(text: Column) -> list[Column]:
     """What tells rows apart: the id and a digest of the text."""
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), F.md5(text).alias("copy")]
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), F.unhex(F.md5(text)).alias("copy")]
 
 
 def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``id``, ``copy`` (the text's digest) and ``root`` (the digest that names its class) of every row."""
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "near_duplicates")
     (docs.select(*row_key(F.col("text")), signed("text").alias("s")).select("id", "copy", "s.*").write.parquet(f"{path}/signed"))
-    rows = spark.read.schema("id long, copy string, bands array<long>, sketch binary").parquet(f"{path}/signed")
+    rows = spark.read.schema("id long, copy binary, bands array<long>, sketch binary").parquet(f"{path}/signed")
     (rows.filter("copy is not null").groupBy("copy").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
      .write.parquet(f"{path}/texts"))
-    texts = spark.read.schema("copy string, id long, bands array<long>, sketch binary").parquet(f"{path}/texts")
+    texts = spark.read.schema("copy binary, id long, bands array<long>, sketch binary").parquet(f"{path}/texts")
     candidates(texts, threshold).write.parquet(f"{path}/links")
-    links = spark.read.schema("a string, b string").parquet(f"{path}/links")
+    links = spark.read.schema("a binary, b binary").parquet(f"{path}/links")
     wanted = links.select(F.explode(F.array("a", "b")).alias("copy")).distinct().join(texts.select("copy", "id"), "copy")
     fetched = docs.select(*row_key(F.col("text")), "text").join(wanted, ["id", "copy"]).groupBy("copy").agg(F.first("text").alias("text"))
     fetched.write.parquet(f"{path}/fetched")
-    fetched = spark.read.schema("copy string, text string").parquet(f"{path}/fetched")
+    fetched = spark.read.schema("copy binary, text string").parquet(f"{path}/fetched")
     verified = (links.join(fetched.select(F.col("copy").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(fetched.select(F.col("copy").alias("b"), F.col("text").alias("text_b")), "b")
                 .filter(jaccard("text_a", "text_b") >= threshold).select("a", "b"))
