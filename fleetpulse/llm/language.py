@@ -153,7 +153,7 @@ class Model:
         return out
 
 
-def fit(labelled: DataFrame, vocabulary: str, per_language: int = 4000, rounds: int = 3) -> Model | None:
+def fit(labelled: DataFrame, vocabulary: str, per_language: int = 2000, rounds: int = 3) -> Model | None:
     """Learns a model from the columns text and lang, null languages left out.
 
     Word counts come from about ``per_language`` documents of each language,
