@@ -20,7 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -99,6 +99,12 @@ class Pieces:
         return (codes > 0).sum(axis=1), edges
 
 
+@lru_cache(maxsize=1)
+def pieces_of(path: str) -> Pieces:
+    """The vocabulary, read once in each Python worker."""
+    return Pieces(path)
+
+
 @dataclass
 class Model:
     """``probabilities`` has a row for each piece and a column for each language."""
@@ -108,12 +114,9 @@ class Model:
     priors: np.ndarray
     probabilities: np.ndarray
 
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "pieces"}
-
-    @cached_property
+    @property
     def pieces(self) -> Pieces:
-        return Pieces(self.vocabulary)
+        return pieces_of(self.vocabulary)
 
     def forward(self, lengths: np.ndarray, edges: list) -> np.ndarray:
         """Probability of each part up to each place, summed over all ways to cut it."""
@@ -177,7 +180,7 @@ def fit(labelled: DataFrame, vocabulary: str, per_language: int = 2000, rounds:
     (sample.mapInPandas(parts, "lang string, part string, size long").groupBy("part", "lang").agg(F.sum("size").alias("n"))
      .write.parquet(path))
     counts = spark.read.schema("part string, lang string, n long").parquet(path)
-    size = Pieces(vocabulary).size
+    size = pieces_of(vocabulary).size
     priors = np.log([(n + 1) / (total + len(found)) for _, n in found])
     model = Model(vocabulary, languages, priors, np.full((size, len(languages)), 1 / size))
     for _ in range(rounds):
