@@ -34,7 +34,8 @@ from fleetpulse.session import work_dir
 TIERS = (512, 1024, 2048, 4096)
 END_ID = 2
 CACHED_CHUNKS = 500_000
-BEFORE_MARKS = re.compile(r"(?<=[^\W\d_])(?=[.,!?;:]+\s)")
+#: Marks between a letter and a blank; the pattern starts with the mark, which is quick to search for.
+MARKS = re.compile(r"[.,!?;:](?<=[^\W\d_].)[.,!?;:]*(?=\s)")
 PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
          "window int, step_group int, ids binary")
 SCHEMA = pa.schema([(c.split()[0], {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[c.split()[1]])
@@ -57,7 +58,7 @@ class ChunkEncoder:
         self.older: dict[str, bytes] = {}
 
     def chunks(self, text: str | None) -> list[str]:
-        text = BEFORE_MARKS.sub(" ", text or "")
+        text = MARKS.sub(r" \g<0>", text or "")
         if "\u03a3" not in text and is_normalized("NFC", text):  # a sigma's lower case depends on its place
             text = text.lower()
         return text.replace("\n", " ").split(" ")
