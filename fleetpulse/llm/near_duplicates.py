@@ -9,10 +9,12 @@ it arrives later than every register was filled, so most give a few arrivals.
 
 Texts whose signatures agree in a band of registers are compared by signature
 within that band.  Each group of texts gives a spanning forest of its likeliest
-links, not all pairs: it connects whatever the pairs connect at any threshold.
-The links are then verified by the exact Jaccard similarity of the shingles,
-and connected texts form a class.  Groups of very many texts are first divided
-by further bands.
+links, not all pairs: it connects whatever the pairs connect by their estimated
+likeness.  Texts connected so far meet, and those that pairs of sufficient exact
+Jaccard similarity connect form a class.  Estimates only decide which texts
+meet, never which of them belong together.  Very many connected texts are dealt
+into parts of limited size, and every two parts meet, so that the work for them
+grows with the square of their number if they turn out not to be alike.
 
 Defined cases: equal texts are in one class, whatever their length; texts under
 five words are one shingle; a null text is in a class of its own row's id; rows
@@ -27,7 +29,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from fleetpulse.llm.components import components
 from fleetpulse.session import work_dir
@@ -162,14 +164,57 @@ def candidates(texts: DataFrame, threshold: float, block: int = 512) -> DataFram
     return links.unionByName(leads).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-@F.pandas_udf(DoubleType())
-def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Exact similarity of two texts' sets of shingles."""
-    def one(x: str, y: str) -> float:
-        p, q = np.unique(shingles(x)), np.unique(shingles(y))
-        common = len(np.intersect1d(p, q, assume_unique=True))
-        return common / max(1, len(p) + len(q) - common)
-    return pd.Series([one(x, y) for x, y in zip(a, b)], dtype="float64")
+def exact_links(texts: list[str], threshold: float) -> list[tuple[int, int]]:
+    """Links that connect what all pairs of at least ``threshold`` exact similarity connect."""
+    sets = [np.unique(shingles(t)) for t in texts]
+    sizes = np.array([len(s) for s in sets])
+    ends, ids = np.cumsum(sizes), np.unique(np.concatenate(sets), return_inverse=True)[1]
+    own = np.zeros(ids.max() + 1, np.uint8)
+    left, rest, reached, out = np.arange(len(sets)), ids, [], []
+    while len(left):
+        i = reached.pop() if reached else int(left[0])
+        mine = ids[ends[i] - sizes[i]:ends[i]]
+        own[mine] = 1
+        common = np.add.reduceat(own[rest], np.cumsum(sizes[left]) - sizes[left], dtype=np.int64)
+        own[mine] = 0
+        near = common / (sizes[i] + sizes[left] - common) >= threshold
+        if near.any():
+            found = [int(j) for j in left[near] if j != i]
+            out += [(i, j) for j in found]
+            reached += found
+            rest, left = rest[np.repeat(~near, sizes[left])], left[~near]
+    return out
+
+
+def verified_links(threshold: float):
+    """Exact links within each group of rows ``key, copy, text`` that come sorted by key and copy."""
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, copies, texts = None, [], []
+
+        def linked() -> list[tuple]:
+            return [(copies[i], copies[j]) for i, j in exact_links(texts, threshold)] if len(copies) > 1 else []
+
+        for batch in batches:
+            found = []
+            for k, copy, text in zip(batch["key"], batch["copy"], batch["text"]):
+                if k != key:
+                    found += linked()
+                    key, copies, texts = k, [], []
+                copies.append(copy)
+                texts.append(text)
+            yield pd.DataFrame(found, columns=["a", "b"])
+        yield pd.DataFrame(linked(), columns=["a", "b"])
+
+    return link
+
+
+def meeting(members: DataFrame, part_bytes: int) -> DataFrame:
+    """Rows ``id, copy, size, root`` with the ``keys`` under which they meet all others of their root."""
+    parts = members.groupBy("root").agg(F.ceil(F.sum("size") / part_bytes).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("copy"), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
+    return members.join(parts, "root").withColumn("part", part).select(
+        "id", "copy", F.transform(others, lambda p: F.xxhash64("root", F.least(p, "part"), F.greatest(p, "part"))).alias("keys"))
 
 
 def row_key(text: Column) -> list[Column]:
@@ -177,23 +222,23 @@ def row_key(text: Column) -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), F.unhex(F.md5(text)).alias("copy")]
 
 
-def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def classes(docs: DataFrame, threshold: float = 0.8, part_bytes: int = 4 << 20) -> DataFrame:
     """``id``, ``copy`` (the text's digest) and ``root`` (the digest that names its class) of every row."""
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "near_duplicates")
-    (docs.select(*row_key(F.col("text")), signed("text").alias("s")).select("id", "copy", "s.*").write.parquet(f"{path}/signed"))
-    rows = spark.read.schema("id long, copy binary, bands array<long>, sketch binary").parquet(f"{path}/signed")
-    (rows.filter("copy is not null").groupBy("copy").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    (docs.select(*row_key(F.col("text")), F.octet_length("text").alias("size"), signed("text").alias("s")).select("id", "copy", "size", "s.*")
+     .write.parquet(f"{path}/signed"))
+    rows = spark.read.schema("id long, copy binary, size int, bands array<long>, sketch binary").parquet(f"{path}/signed")
+    (rows.filter("copy is not null").groupBy("copy")
+     .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
      .write.parquet(f"{path}/texts"))
-    texts = spark.read.schema("copy binary, id long, bands array<long>, sketch binary").parquet(f"{path}/texts")
-    candidates(texts, threshold).write.parquet(f"{path}/links")
-    links = spark.read.schema("a binary, b binary").parquet(f"{path}/links")
-    wanted = links.select(F.explode(F.array("a", "b")).alias("copy")).distinct().join(texts.select("copy", "id"), "copy")
-    fetched = docs.select(*row_key(F.col("text")), "text").join(wanted, ["id", "copy"]).groupBy("copy").agg(F.first("text").alias("text"))
-    fetched.write.parquet(f"{path}/fetched")
-    fetched = spark.read.schema("copy binary, text string").parquet(f"{path}/fetched")
-    verified = (links.join(fetched.select(F.col("copy").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(fetched.select(F.col("copy").alias("b"), F.col("text").alias("text_b")), "b")
-                .filter(jaccard("text_a", "text_b") >= threshold).select("a", "b"))
+    texts = spark.read.schema("copy binary, id long, size int, bands array<long>, sketch binary").parquet(f"{path}/texts")
+    # Short keys do here: should two texts share one, they only meet needlessly.
+    likely = components(candidates(texts.select(F.xxhash64("copy").alias("copy"), "bands", "sketch"), threshold))
+    members = texts.select("id", "copy", "size", F.xxhash64("copy").alias("node")).join(likely, "node").drop("node")
+    fetched = (docs.select(*row_key(F.col("text")), "text").join(meeting(members, part_bytes), ["id", "copy"])
+               .groupBy("id", "copy").agg(F.first("text").alias("text"), F.first("keys").alias("keys")))
+    verified = (fetched.select(F.explode("keys").alias("key"), "copy", "text").repartition("key").sortWithinPartitions("key", "copy")
+                .mapInPandas(verified_links(threshold), "a binary, b binary"))
     roots = components(verified).withColumnRenamed("node", "copy")
     return rows.select("id", "copy").join(roots, "copy", "left").select("id", "copy", F.coalesce("root", "copy").alias("root"))
 

@@ -37,6 +37,25 @@ def test_classes_equal_components_of_all_pairs(spark):
     assert kept == sorted(set(got.values()))
 
 
+def edited(rng: random.Random, words: list[str], n: int) -> str:
+    """The text with ``n`` words replaced, far enough apart to change five shingles each."""
+    copy = list(words)
+    for i in rng.sample(range(1, len(words) // 6 - 1), n):
+        copy[6 * i] = invented(rng, 1) + "x"
+    return " ".join(copy)
+
+
+def test_hundreds_of_edited_copies_stay_with_their_original(spark):
+    """Copies are 0.82 like the original, but only about 0.69 like each other."""
+    rng = random.Random(21)
+    words = invented(rng, 304).split()
+    texts = [" ".join(words)] + [edited(rng, words, 6) for _ in range(400)]
+    docs = spark.createDataFrame([(i, t, None, None, 1, "", "") for i, t in enumerate(texts)], COLUMNS)
+    assert {r["class_id"] for r in nd.classified(docs).collect()} == {0}
+    assert nd.classes(docs, part_bytes=100_000).select("root").distinct().count() == 1
+    assert [r["doc_id"] for r in nd.keep_one(docs).collect()] == [0]
+
+
 def test_registers_agree_as_often_as_texts_are_alike():
     rng = random.Random(2)
     words = invented(rng, 400).split()
