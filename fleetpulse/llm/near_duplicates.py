@@ -1,11 +1,12 @@
 """Near duplicates by ProbMinHash signatures.
 
-A text is the set of its five-word shingles, each weighted by how often it
-occurs.  Every shingle is a Poisson process whose rate is its weight: its
-arrivals fall on random registers of the signature, and each register keeps the
-shingle that arrived first.  Two signatures agree in a register with the
-probability Jaccard similarity of their texts.  A shingle is dropped as soon as
-it arrives later than every register was filled, so most give a few arrivals.
+A text is the set of its five-word shingles; how often one occurs doesn't count.
+Every shingle is a Poisson process of the same rate: its arrivals fall on random
+registers of the signature, and each register keeps the shingle that arrived
+first.  Two signatures agree in a register with a probability that is the
+Jaccard similarity of their texts, the measure that decides in the end.  A
+shingle is dropped as soon as it arrives later than every register was filled,
+so most give a few arrivals.
 
 Texts whose signatures agree in a band of registers are compared by signature
 within that band.  Each group of texts gives a spanning forest of its likeliest
@@ -37,6 +38,7 @@ from fleetpulse.session import work_dir
 SHINGLE = 5
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
+MARGIN = 0.2  # over five standard deviations of a likeness of 0.8 as REGISTERS estimate it
 FACTOR = np.uint64(0xD6E8FEB86659FD93)
 STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
@@ -61,19 +63,18 @@ def shingles(text: str | None) -> np.ndarray:
 
 def signatures(texts: list[str | None]) -> np.ndarray:
     """The shingle that arrived first in each register, for each text with a word."""
-    sets = [np.unique(shingles(t), return_counts=True) for t in texts]
-    doc = np.repeat(np.arange(len(sets)), [len(s) for s, _ in sets])
-    shingle = np.concatenate([s for s, _ in sets])
-    rate = 1 + np.log(np.concatenate([c for _, c in sets]))
+    sets = [np.unique(shingles(t)) for t in texts]
+    doc = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shingle = np.concatenate(sets)
     first = np.full(len(sets) * REGISTERS, np.inf)
     winner = np.zeros(len(sets) * REGISTERS, np.uint64)
     time, latest, nth = np.zeros(len(doc)), np.full(len(sets), np.inf), 0
     while len(doc):
         nth += 1
         h = mixed(shingle + np.array([nth], np.uint64) * STEPS[0])
-        time = time - np.log(((h >> np.uint64(24)) + np.uint64(1)) * 2.0 ** -40) / rate
+        time = time - np.log(((h >> np.uint64(24)) + np.uint64(1)) * 2.0 ** -40)
         early = time < latest[doc]
-        doc, shingle, rate, time, h = doc[early], shingle[early], rate[early], time[early], h[early]
+        doc, shingle, time, h = doc[early], shingle[early], time[early], h[early]
         slot = doc * REGISTERS + (((h & np.uint64(0xFFFFFF)) * np.uint64(REGISTERS)) >> np.uint64(24)).astype(np.int64)
         np.minimum.at(first, slot, time)
         won = first[slot] == time
@@ -157,7 +158,7 @@ def candidates(texts: DataFrame, threshold: float, block: int = 512) -> DataFram
     grouped = shared.join(texts.select("copy", "bands", "sketch"), "copy").select("copy", "sketch", F.explode(keys).alias("key"))
     kind = texts.schema["copy"].dataType.simpleString()
     links = (grouped.repartition("key").sortWithinPartitions("key", "copy").select("key", "copy", "sketch")
-             .mapInPandas(likely_links(threshold - 0.12, block), f"a {kind}, b {kind}"))
+             .mapInPandas(likely_links(threshold - MARGIN, block), f"a {kind}, b {kind}"))
     large = shared.filter(F.col("n") > block).select("key", "copy")
     leads = (large.join(large.groupBy("key").agg(F.min("copy").alias("lead")), "key").filter("copy <> lead")
              .select(F.col("lead").alias("a"), F.col("copy").alias("b")))

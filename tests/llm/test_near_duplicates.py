@@ -56,6 +56,17 @@ def test_hundreds_of_edited_copies_stay_with_their_original(spark):
     assert [r["doc_id"] for r in nd.keep_one(docs).collect()] == [0]
 
 
+def test_repeated_lines_do_not_part_texts(spark):
+    """One text of each pair also has a line of 40 words, 20 times; as sets of shingles they are 0.87 alike."""
+    rng = random.Random(22)
+    texts = []
+    for _ in range(12):
+        words, line = invented(rng, 304), invented(rng, 40)
+        texts += [words, "\n".join([words] + [line] * 20)]
+    docs = spark.createDataFrame([(i, t, None, None, 1, "", "") for i, t in enumerate(texts)], COLUMNS)
+    assert all(r["class_id"] == r["doc_id"] // 2 * 2 for r in nd.classified(docs).collect())
+
+
 def test_registers_agree_as_often_as_texts_are_alike():
     rng = random.Random(2)
     words = invented(rng, 400).split()
