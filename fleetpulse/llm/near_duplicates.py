@@ -11,7 +11,8 @@ so most give a few arrivals.
 Texts whose signatures agree in a band of registers are compared by signature
 within that band.  Each group of texts gives a spanning forest of its likeliest
 links, not all pairs: it connects whatever the pairs connect by their estimated
-likeness.  Texts connected so far meet, and those that pairs of sufficient exact
+likeness.  A group of very many texts is connected as a whole, without
+estimates.  Texts connected so far meet, and those that pairs of sufficient exact
 Jaccard similarity connect form a class.  Estimates only decide which texts
 meet, never which of them belong together.  Very many connected texts are dealt
 into parts of limited size, and every two parts meet, so that the work for them
@@ -119,49 +120,44 @@ def forest(sketches: np.ndarray, least: float) -> list[tuple[int, int]]:
     return out
 
 
-def likely_links(least: float, block: int):
-    """Links within each group of rows ``key, copy, sketch`` that come sorted by key, ``block`` rows at a time."""
+def likely_links(least: float):
+    """Links within each group of rows ``key, copy, sketch`` that come sorted by key."""
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, copies, sketches, carried = None, [], [], 0
+        key, copies, sketches = None, [], []
 
-        def linked() -> tuple[list, list[int]]:
-            if len(copies) < 2 or len(copies) == carried:
-                return [], list(range(len(copies)))
+        def linked() -> list[tuple]:
+            if len(copies) < 2:
+                return []
             pairs = forest(np.frombuffer(b"".join(sketches), np.uint8).reshape(len(copies), -1), least)
-            return [(copies[i], copies[j]) for i, j in pairs], sorted(set(range(len(copies))) - {j for _, j in pairs})
+            return [(copies[i], copies[j]) for i, j in pairs]
 
         for batch in batches:
             found = []
             for k, copy, sketch in zip(batch["key"], batch["copy"], batch["sketch"]):
-                if k != key or len(copies) == block:
-                    pairs, roots = linked()
-                    found += pairs
-                    kept = roots[:block // 2] if k == key else []  # one text of each tree meets the next block
-                    key, copies, sketches, carried = k, [copies[i] for i in kept], [sketches[i] for i in kept], len(kept)
+                if k != key:
+                    found += linked()
+                    key, copies, sketches = k, [], []
                 copies.append(copy)
                 sketches.append(sketch)
             yield pd.DataFrame(found, columns=["a", "b"])
-        yield pd.DataFrame(linked()[0], columns=["a", "b"])
+        yield pd.DataFrame(linked(), columns=["a", "b"])
 
     return link
 
 
 def candidates(texts: DataFrame, threshold: float, block: int = 512) -> DataFrame:
-    """Likely links ``a``-``b`` between the rows ``copy, bands, sketch``, one for each distinct text."""
-    each = texts.select("copy", F.posexplode("bands").alias("band", "key"))
-    sizes = each.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    """Links ``a``-``b`` that connect all likely pairs of the rows ``copy, bands, sketch``, one for each distinct text.
+
+    Groups of over ``block`` texts link each text to their first one.
+    """
+    each = texts.select("copy", F.explode("bands").alias("key"))
+    sizes = each.groupBy("key").agg(F.count("*").alias("n"), F.min("copy").alias("lead")).filter("n > 1")
     shared = each.join(sizes, "key")
-    # A large group is divided by each of the next bands, and by hash where even that may leave too many; one link to its first text holds it together.
-    other = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda j: F.xxhash64(
-        "key", F.get("bands", (F.col("band") + j) % BANDS), F.pmod(F.xxhash64("copy", j), F.ceil(F.col("n") / (16 * block)))))
-    keys = F.when(F.col("n") > block, other).otherwise(F.array("key"))
-    grouped = shared.join(texts.select("copy", "bands", "sketch"), "copy").select("copy", "sketch", F.explode(keys).alias("key"))
     kind = texts.schema["copy"].dataType.simpleString()
-    links = (grouped.repartition("key").sortWithinPartitions("key", "copy").select("key", "copy", "sketch")
-             .mapInPandas(likely_links(threshold - MARGIN, block), f"a {kind}, b {kind}"))
-    large = shared.filter(F.col("n") > block).select("key", "copy")
-    leads = (large.join(large.groupBy("key").agg(F.min("copy").alias("lead")), "key").filter("copy <> lead")
-             .select(F.col("lead").alias("a"), F.col("copy").alias("b")))
+    links = (shared.filter(F.col("n") <= block).select("key", "copy").join(texts.select("copy", "sketch"), "copy")
+             .repartition("key").sortWithinPartitions("key", "copy").select("key", "copy", "sketch")
+             .mapInPandas(likely_links(threshold - MARGIN), f"a {kind}, b {kind}"))
+    leads = shared.filter((F.col("n") > block) & (F.col("copy") != F.col("lead"))).select(F.col("lead").alias("a"), F.col("copy").alias("b"))
     return links.unionByName(leads).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

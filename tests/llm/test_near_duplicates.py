@@ -1,6 +1,7 @@
 """Near-duplicate classes against the components of all pairs."""
 
 import random
+from functools import partial
 
 import numpy as np
 
@@ -94,6 +95,18 @@ def test_large_groups_are_divided_and_stay_connected(spark):
     assert links.count() < 120 * 60
 
 
+def test_pairs_in_large_groups_are_found(spark, monkeypatch):
+    """Pages of one template, 0.6 alike, hold pairs that are 0.9 alike; groups count as large from 9 texts on."""
+    monkeypatch.setattr(nd, "candidates", partial(nd.candidates, block=8))
+    rng = random.Random(23)
+    template, texts = invented(rng, 180), []
+    for _ in range(150):
+        page = f"{template} {invented(rng, 60)}"
+        texts += [page, f"{page} {invented(rng, 15)}"]
+    docs = spark.createDataFrame([(i, t, None, None, 1, "", "") for i, t in enumerate(texts)], COLUMNS)
+    assert all(r["class_id"] == r["doc_id"] // 2 * 2 for r in nd.classified(docs).collect())
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(f"{i:04}", f"{i + 1:04}") for i in range(60)] + [("a", f"b{i}") for i in range(40)] + [("z", "z")]
     got = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a string, b string")).collect()}
