@@ -1,11 +1,13 @@
 """Finding licence notices in documents by conditional compression.
 
 A block that repeats a notice compresses to almost nothing once the compressor
-knows the notice.  Every sentence with a licence cue starts a candidate block,
-which is compressed with and without each notice as a raw dictionary; notices
-rank by how much smaller they make it.  The best ones are then compared word by
-word, and the one with the fewest changed words is reported with the changes,
-if those are at most a tenth of its words.
+knows the notice.  At every licence cue in a text, each notice is laid so that
+one of its own cues falls there, wherever lines and sentences begin.  Notices
+that share enough words with the text at that place are compared word by word.
+The one with the fewest changed words is reported with the changes, if those are
+at most a tenth of its words; among equals it is the one that, as a raw
+dictionary, makes the block compress the most.  Words around a notice and marks
+without a letter or digit, such as those of comments, are no changes.
 
 Defined cases: null and empty texts have no notice; a notice found several
 times in a document gives a row for each place; repeated rows are scanned like
@@ -16,6 +18,7 @@ hold.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import cached_property
@@ -24,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+WORD = re.compile(r"\S*\w\S*")
 CUE = r"(?i)licen[cs]|copyright|permission|redistribut|public domain|creative commons"
 
 #: Notices in the wording that their publishers ask for, or in common short forms.
@@ -66,24 +70,31 @@ def plain(word: str) -> str:
     return word.strip(".,;:()\"'").lower()
 
 
-def changes(notice: list[str], block: list[str]) -> list[str]:
-    """Words dropped (``-word``) or added (``+word``) in the block; what follows the notice doesn't count."""
-    out = []
+def compared(notice: list[str], block: list[str]) -> tuple[list[str], list[tuple[int, int, int]]]:
+    """Words dropped (``-word``) or added (``+word``) within the notice, and the stretches in common: places in both, length."""
+    out, common = [], []
     for kind, a, b, c, d in SequenceMatcher(None, notice, block, autojunk=False).get_opcodes():
-        if kind != "equal":
+        if kind == "equal":
+            common.append((a, c, b - a))
+        else:
             out += [f"-{w}" for w in notice[a:b]]
-            out += [f"+{w}" for w in block[c:d]] if b < len(notice) else []
-    return out
+            out += [f"+{w}" for w in block[c:d]] if 0 < a and b < len(notice) else []
+    return out, common
 
 
 class Scanner:
     """Finds notices in one text after another."""
 
     def __init__(self, notices: dict[str, str], most_changed: float):
-        self.notices, self.most_changed = notices, most_changed
-        self.words = {k: [plain(w) for w in v.split()] for k, v in notices.items()}
-        self.longest = max(len(v) for v in notices.values()) * 5 // 4
-        self.cue = re.compile(CUE)
+        self.notices, self.cue = notices, re.compile(CUE)
+        self.words = {k: [plain(w) for w in WORD.findall(v)] for k, v in notices.items()}
+        self.distinct = {k: set(v) for k, v in self.words.items()}
+        self.allowed = {k: int(most_changed * len(v)) for k, v in self.words.items()}
+        self.cues = {k: self.cue_words(v, [w.start() for w in WORD.finditer(v)]) for k, v in notices.items()}
+
+    def cue_words(self, text: str, starts: list[int]) -> list[int]:
+        """Numbers of the words in which cues begin."""
+        return sorted({bisect(starts, cue.start()) - 1 for cue in self.cue.finditer(text)})
 
     @cached_property
     def compressors(self) -> tuple:
@@ -97,26 +108,38 @@ class Scanner:
         alone, known = self.compressors
         return 1 - len(known[notice].compress(block)) / len(alone.compress(block))
 
+    def laid(self, notice: str, words: list[str], start: int, free: int) -> tuple[int, int, list[str]] | None:
+        """First word, end and changes of a notice that begins about ``start``, not before ``free``."""
+        own, allowed = self.words[notice], self.allowed[notice]
+        for _ in range(2):  # the second time from where the first comparison puts its beginning
+            low = max(free, start - allowed)
+            block = words[low:max(low, start + len(own) + allowed)]
+            if len(self.distinct[notice].difference(block)) > allowed:
+                return None
+            found, common = compared(own, block)
+            if not common:
+                return None
+            a, c, _ = max(common, key=lambda x: x[2])
+            start = low + c - a
+        return (low + common[0][1], low + common[-1][1] + common[-1][2], found) if len(found) <= allowed else None
+
     def __call__(self, text: str) -> Iterator[tuple]:
         """Place, notice, reduction and changes of every notice."""
-        done = -1
-        for cue in self.cue.finditer(text):
-            line, sentence = (text.rfind(x, 0, cue.start()) for x in ("\n", ". "))
-            start = max(line + 1, sentence + 2 if sentence >= 0 else 0)
-            if start <= done:
+        spans = [w.span() for w in WORD.finditer(text)]
+        words, starts, free = [plain(text[a:b]) for a, b in spans], [a for a, _ in spans], 0
+        for here in self.cue_words(text, starts):
+            if here < free:
                 continue
-            done = start
-            words = text[start:start + self.longest].split()
-            ranked = sorted(((self.reduction(" ".join(words[:len(w)]).encode(), k), k) for k, w in self.words.items()), reverse=True)
             confirmed = []
-            for saved, k in ranked[:4]:
-                found = changes(self.words[k], [plain(w) for w in words[:len(self.words[k]) * 11 // 10]])
-                if len(found) <= self.most_changed * len(self.words[k]):
-                    confirmed.append((len(found), -saved, k, found))
+            for k, cues in self.cues.items():
+                for cue in cues:
+                    if place := self.laid(k, words, here - cue, free):
+                        first, end, found = place
+                        block = " ".join(text[a:b] for a, b in spans[first:end])
+                        confirmed.append((len(found), -self.reduction(block.encode(), k), k, first, end, found))
             if confirmed:
-                _, saved, k, found = min(confirmed)
-                yield start, k, -saved, found
-                done = max(done, start + len(self.notices[k]) - 10)
+                _, saved, k, first, free, found = min(confirmed)
+                yield starts[first], k, -saved, found
 
 
 def notices_in(docs: DataFrame, notices: dict[str, str] = NOTICES, most_changed: float = 0.1) -> DataFrame:

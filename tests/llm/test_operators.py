@@ -154,6 +154,22 @@ def test_license_notices_with_their_changes(spark, odd_docs, no_docs):
     assert licenses.notices_in(odd_docs).count() == 0 and licenses.notices_in(no_docs).count() == 0
 
 
+def test_license_notices_inside_sentences_and_across_lines():
+    scan = licenses.Scanner(licenses.NOTICES, 0.1)
+    found = lambda text: [(at, k, c) for at, k, _, c in scan(text)]
+    assert found("This project is licensed under the MIT License.") == [(16, "MIT short 2", [])]
+    assert found("It is ours, but licensed under\nthe MIT License, and the docs are licensed under CC BY 4.0.") == [
+        (16, "MIT short 2", []), (65, "CC-BY-4.0 short", [])]
+    header = ("# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not "
+              "distributed with this\n# file, You can obtain one at https://mozilla.org/MPL/2.0/.\n")
+    assert found(header + "import os") == [(2, "MPL-2.0", [])]
+    assert found("Copyright 2020 by the people who wrote it. " + header.replace("is subject", "is hereby subject")) == [(45, "MPL-2.0", ["+hereby"])]
+    long = licenses.NOTICES["MIT"]
+    for n in range(0, 30, 3):
+        before = "Copyright " + "of them " * n
+        assert found(before + long) == [(len(before), "MIT", [])]
+
+
 def test_every_notice_starts_with_a_cue_and_is_found():
     scan = licenses.Scanner(licenses.NOTICES, 0.1)
     for name, text in licenses.NOTICES.items():
