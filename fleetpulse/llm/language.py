@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from fleetpulse.llm.sampling import drawn
 from fleetpulse.session import work_dir
 
 UNKNOWN = "und"
@@ -160,16 +161,16 @@ def fit(labelled: DataFrame, vocabulary: str, per_language: int = 2000, rounds:
     """Learns a model from the columns text and lang, null languages left out.
 
     Word counts come from about ``per_language`` documents of each language,
-    drawn by hash; priors come from all of them.
+    drawn by a hash of ``doc_id``, if there is one, and text; priors come from all of them.
     """
     spark = labelled.sparkSession
-    labelled = labelled.filter("lang is not null").select("lang", "text")
+    labelled = labelled.filter("lang is not null")
     found = sorted(tuple(r) for r in labelled.groupBy("lang").count().collect())
     if not found:
         return None
     languages, total = [k for k, _ in found], sum(n for _, n in found)
     share = F.create_map(*[F.lit(x) for k, n in found for x in (k, min(1.0, per_language / n))])
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    sample = drawn(labelled, share[F.col("lang")]).select("lang", "text")
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from fleetpulse.llm.sampling import drawn
+
 SYMBOLS = b"#*$%&|<>_=~^{}[]\\"
 MARKS = b"!?;:\"'()/-"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -151,15 +153,15 @@ def fit_field(measured: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
 def fit(labelled: DataFrame, documents: int = 6000) -> Model | float:
     """Learns from the columns text and quality; a share instead of a model if only one label occurs.
 
-    About ``documents`` rows are used, drawn by a hash of the text.
+    About ``documents`` rows are used, drawn by a hash of ``doc_id``, if there is one, and text.
     """
-    labelled = labelled.filter("quality in (0, 1)").select("text", "quality")
+    labelled = labelled.filter("quality in (0, 1)")
     counts = {r["quality"]: r["count"] for r in labelled.groupBy("quality").count().collect()}
     total = sum(counts.values())
     if len(counts) < 2:
         return counts.get(1, 0) / total if total else 0.5
     share = min(1.0, documents / total)
-    drawn = labelled.filter(F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1 << 20)) < share * (1 << 20))
+    sample = drawn(labelled, F.lit(share)).select("text", "quality")
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -167,7 +169,7 @@ def fit(labelled: DataFrame, documents: int = 6000) -> Model | float:
             yield pd.DataFrame({"quality": batch["quality"], "measures": [m.tobytes() for m, _ in found],
                                 "sizes": [s.tobytes() for _, s in found]})
 
-    rows = drawn.mapInPandas(measure, "quality int, measures binary, sizes binary").collect()
+    rows = sample.mapInPandas(measure, "quality int, measures binary, sizes binary").collect()
     rows.sort(key=lambda r: (r["quality"], bytes(r["measures"])))
     labels = np.array([r["quality"] for r in rows], np.int64)
     if len(set(labels)) < 2:

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fleetpulse.llm import language, licenses, line_quality, mixing, packing, quality_rules, spotsigs
+from fleetpulse.llm import language, licenses, line_quality, mixing, packing, quality_rules, sampling, spotsigs
 from fleetpulse.llm.queries import tokenizer_file
 from pyspark.sql import functions as F
 from tests.llm.conftest import COLUMNS, invented
@@ -190,6 +190,14 @@ def test_line_quality_of_held_out_documents(spark, odd_docs, no_docs):
     assert line_quality.fit(spark.createDataFrame([("a", 1), ("b", 1), (None, 3)], "text string, quality int")) == 1.0
 
 
+def test_a_frequent_text_does_not_swell_the_sample(spark):
+    """Whatever text a third of the rows share, about a tenth of them are drawn."""
+    for text in ("same", "other", "third"):
+        docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, text).otherwise(F.col("id").cast("string")).alias("text"))
+        copies = sampling.drawn(docs, F.lit(0.1)).filter(F.col("text") == text).count()
+        assert 140 < copies < 260
+
+
 def test_chain_probabilities_equal_a_sum_over_all_labels():
     from itertools import product
     rng = np.random.default_rng(3)
