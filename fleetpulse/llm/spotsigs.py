@@ -16,6 +16,7 @@ result.
 
 from __future__ import annotations
 
+import math
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,6 +61,28 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
             .otherwise(common / (F.size(a) + F.size(b) - common)))
 
 
+def similar(docs: DataFrame, least: float = 0.5) -> DataFrame:
+    """Pairs ``a`` < ``b`` of doc_ids whose sets of spots are at least ``least`` (over 0, under 1) alike, and their ``likeness``.
+
+    Sets are partitioned by size so that similar ones are in the same partition
+    or the next.  There, two sets are compared if they share one of their first
+    spots: so many of each that similar sets can't do without.  Documents
+    without a spot or an id are in no pair; rows of one id count as one document
+    that is as like another as its likest row.
+    """
+    n, step = F.size("spots"), -math.log(least) * (1 + 1e-9)
+    sets = (docs.filter("doc_id is not null").select("doc_id", spots(F.coalesce("text", F.lit(""))).alias("spots")).filter(n > 0).distinct()
+            .withColumn("part", F.floor(F.log(n) / step)))
+    first = sets.select("doc_id", "part", F.explode(F.slice("spots", F.lit(1), n - F.ceil(n * least - 1e-9).cast("int") + 1)).alias("spot"))
+    shorter = first.select(F.col("doc_id").alias("a"), "spot", F.col("part").alias("own"), F.explode(F.array("part", F.col("part") + 1)).alias("part"))
+    longer = first.withColumnRenamed("doc_id", "b")
+    met = (shorter.join(longer, ["part", "spot"]).filter((F.col("a") < F.col("b")) | (F.col("own") < F.col("part")) & (F.col("a") > F.col("b")))
+           .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    side = lambda k: sets.select(F.col("doc_id").alias(k), F.col("spots").alias(f"spots_{k}"))
+    return (met.join(side("a"), "a").join(side("b"), "b").select("a", "b", likeness(F.col("spots_a"), F.col("spots_b"), least).alias("likeness"))
+            .filter(F.col("likeness") >= least).groupBy("a", "b").agg(F.max("likeness").alias("likeness")))
+
+
 def bucket_of(key: Column, bounds: list[int]) -> Column:
     """Number of bounds below a key, searched in two steps."""
     table, step = F.array(*[F.lit(b) for b in bounds]), max(1, int(len(bounds) ** 0.5))

@@ -221,6 +221,22 @@ def test_spots_are_chains_behind_common_words(spark):
     assert len(sets[0]) == 4 and sets[0] == sets[1] and len(sets[2]) == 2 and not sets[3] and not sets[4] and not sets[5]
 
 
+def test_similar_documents_equal_those_of_all_pairs(spark, odd_docs, no_docs):
+    rng = random.Random(31)
+    texts = []
+    for _ in range(12):
+        words = [w for x in invented(rng, rng.randint(5, 60)).split() for w in ("the", x, x + "x")]
+        for _ in range(6):
+            texts.append(" ".join(words[:rng.randint(len(words) // 3, len(words))]))
+    docs = table(spark, texts)
+    sets = {r["doc_id"]: set(r["s"]) for r in docs.select("doc_id", spotsigs.spots(F.col("text")).alias("s")).collect()}
+    share = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    for least in (0.5, 0.8):
+        want = {(a, b): share(a, b) for a in sets for b in sets if a < b and share(a, b) >= least}
+        assert {(r["a"], r["b"]): r["likeness"] for r in spotsigs.similar(docs, least).collect()} == want and len(want) > 20
+    assert all(r["a"] < r["b"] for r in spotsigs.similar(odd_docs).collect()) and spotsigs.similar(no_docs).count() == 0
+
+
 def test_next_document_across_buckets(spark, no_docs):
     ids = [*range(0, 300, 3), 7, 7, None]
     docs = spark.createDataFrame([(i, f"text {n:03}", "", "", 1, "", "") for n, i in enumerate(ids)], COLUMNS)
