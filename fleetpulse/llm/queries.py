@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import automata, language, licenses, line_quality, mixing, packing, quality_rules, spotsigs, suffix_runs
+from fleetpulse.llm import automata, contamination, divergence, language, licenses, line_quality, mixing, packing, quality_rules, spotsigs
+from fleetpulse.llm import suffix_runs
 from fleetpulse.llm import near_duplicates as minhash
 from fleetpulse.sources.tables import read_table
 
@@ -97,3 +98,17 @@ def repeated_passages_removed(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents", ["doc_id", "text"])
     counts = [F.col("result")[c].alias(c) for c in ("n_words", "n_removed", "kept_sha256")]
     return automata.deduplicated(docs).select("doc.doc_id", *counts)
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the terms that each prefers."""
+    return divergence.audited(read_table(spark, base, "documents", ["text", "lang", "source"])).select(
+        "lang", "source", "part", "item", "value", "rank")
+
+
+def benchmark_hits(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and which items those are."""
+    found = contamination.hits(read_table(spark, base, "documents", ["doc_id", "text"]), read_table(spark, base, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select("doc.doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
