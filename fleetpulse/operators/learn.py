@@ -1,8 +1,8 @@
 """Learning operators on per-vehicle feature tables: folds, oversampling, estimators, out-of-fold scoring.
 
 Feature tables are one row per vehicle, so they are small next to the event
-tables; still, nothing here collects rows to the driver.  Model fits are
-MLlib jobs; independent fits (folds, bootstrap members, search trials) are
+tables; still, nothing here collects rows to the driver.  Boosted trees
+are grown by ``trees``, other models by MLlib; independent fits (folds, bootstrap members, search trials) are
 submitted from a thread pool so Spark runs them side by side.
 """
 
@@ -11,10 +11,10 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import (
-    GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier, OneVsRest, RandomForestClassifier,
+    LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.arrays import normalise, padded, uniform
 from fleetpulse.operators.labels import global_position
 from fleetpulse.operators.neighbours import nearest_neighbours
+from fleetpulse.operators.trees import BoostedTrees, Growth
+from fleetpulse.operators.trees import fit as fit_trees
 
 N_CLASSES = 5
 
@@ -57,8 +59,8 @@ def oversample(df: DataFrame, key: str, label: str, feats: str, k: int = 5, seed
     drawn among its ``k`` nearest rows of the same label (Euclidean) and
     ``u`` in [0, 1]; parents are dealt round-robin in seeded-hash order and
     every draw is a hash of (key, child, seed), so results do not depend on
-    partitioning.  Neighbours come from an exact search that prunes
-    candidates by projection, so no label is compared pair by pair.
+    partitioning.  Neighbours come from an exact search over clusters that
+    leaves out those that can't hold one.
     Output: key, label, ``synthetic`` flag, features array.
     """
     base = df.select(key, label, F.col(feats).alias("_x"))
@@ -96,26 +98,28 @@ def class_probabilities() -> Column:
 
 @dataclass(frozen=True)
 class Boosted:
-    """Gradient-boosted trees, one binary ensemble per class, margins turned into probabilities by softmax."""
-    rounds: int = 12
-    depth: int = 4
-    step: float = 0.3
-    seed: int = 42
+    """Gradient-boosted trees of all classes with the tuned settings; scores become probabilities by softmax.
 
-    @staticmethod
-    def locked() -> "Boosted":
-        """The tuned settings: 811 rounds of depth 6 at learning rate 0.0156 (slow on MLlib)."""
-        return Boosted(rounds=811, depth=6, step=0.0156)
+    ``penalty`` is an absolute amount that pays off from some thousand rows on
+    (8.1 was tuned for 4,000); with a hundred rows it leaves no split.
+    """
+    rounds: int = 811
+    depth: int = 6
+    step: float = 0.015636639996524225
+    row_share: float = 0.7094304184867286
+    feature_share: float = 0.9597891550370852
+    least_gain: float = 2.5685522883963454
+    least_weight: float = 3.0
+    penalty: float = 0.0
+    shrink: float = 1.8354216844326943
+    bins: int = 32
+    seed: int = 42
 
-    def fit(self, df: DataFrame):
-        gbt = GBTClassifier(maxIter=self.rounds, maxDepth=self.depth, stepSize=self.step, seed=self.seed)
-        return OneVsRest(classifier=gbt, parallelism=N_CLASSES).fit(df)
+    def fit(self, df: DataFrame) -> BoostedTrees:
+        return fit_trees(df, Growth(classes=N_CLASSES, **asdict(self)))
 
     def probs(self, model, df: DataFrame) -> Column:
-        margins = vector_to_array(F.col("rawPrediction"))
-        m = F.array_max(margins)
-        e = F.transform(margins, lambda z: F.exp(2.0 * (z - m)))
-        return normalise(padded(e, N_CLASSES))
+        return normalise(F.transform("scores", lambda z: F.exp(z - F.array_max("scores"))))
 
 
 @dataclass(frozen=True)

@@ -1,58 +1,156 @@
-"""Exact k-nearest-neighbour search within groups, without comparing every pair of a group.
+"""Exact k-nearest-neighbour search within groups, by clusters and the triangle inequality.
 
 Rows holding the same vector are searched once: each distinct vector keeps
 only its ``k + 1`` smallest keys, so a vector copied over a third of all rows
-costs no more than any other.  Distinct vectors are projected on two fixed
-unit directions.  A projection never exceeds the Euclidean distance it comes
-from, so for a vector ``x`` whose ``k`` nearest other vectors lie within a
-radius ``r``, every one of them falls inside the square of half-width ``r``
-around ``x``'s projections.  The search:
-
-1. ranks each group's vectors by the first projection (a partitioned sort)
-   and measures ``x`` against the ``k`` vectors before and after it in that
-   order; the ``k``-th smallest of those distances bounds ``x``'s true
-   ``k``-th neighbour distance, giving ``r``;
-2. buckets vectors into square cells of the projection plane at every
-   power-of-two size that some query needs, and joins each ``x`` with the at
-   most four cells of the smallest size not below ``2r`` that its square
-   overlaps (an equi-join on group, size and cell), so dense and sparse
-   regions each get cells of their own scale;
-3. keeps, per ``x``, the vectors that pass the exact tests and rank within
-   ``k`` by distance (ties included), expands them to their kept keys, and
-   merges them with ``x``'s own copies into the ``k`` nearest rows per key.
-
-Every step is a join or aggregation keyed far finer than the group, so a
-group holding a third of all rows still spreads over all tasks.  The result
-is exact, ties broken by key.
+costs no more than any other.  The search over distinct vectors:
+
+1. draws about the square root of each group's vectors as centres (at most
+   ``MOST_CENTRES`` in all, so they fit in every task) and puts each vector in
+   the cluster of its nearest centre; dense regions get more centres;
+2. finds the ``k`` nearest in a vector's own cluster.  The ``k``-th, or the
+   ``k``-th nearest centre if that is closer, bounds how far the true ``k``
+   nearest can be;
+3. sends the vector only to clusters that can hold something closer: by the
+   triangle inequality nothing in a cluster is nearer than the distance to its
+   centre less its radius, nor than half of what its centre is farther away
+   than the own one.  Each cluster answers with its ``k`` nearest at most.
+
+Clusters hold about as many vectors as there are clusters, so the work of a
+task grows with the square root of a group.  The result is exact, ties broken
+by key.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.labels import global_position
 from fleetpulse.session import cut
 
-# Slack on the radius so rounding in projections and distances never drops a true neighbour.
-RADIUS_SLACK = 1e-9
-# Cells are at least 2**-PRECISION_BITS of the largest projection, so cell numbers stay exact in a long.
-PRECISION_BITS = 50
-
-
-def _directions(dim: int, seed: int) -> np.ndarray:
-    v = np.random.default_rng(seed).standard_normal((2, dim))
-    return v / np.linalg.norm(v, axis=1, keepdims=True)
-
-
-def _dot(vec: str, w: np.ndarray) -> Column:
-    lit = F.array(*[F.lit(float(c)) for c in w])
-    return F.aggregate(F.zip_with(F.col(vec), lit, lambda a, b: a * b), F.lit(0.0), lambda s, z: s + z)
-
-
-def squared_distance(a: str, b: str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda p, q: (p - q) * (p - q)), F.lit(0.0), lambda s, z: s + z)
+MOST_CENTRES = 20_000
+#: Share of a vector's length by which rounding may misjudge a distance.
+SLACK = 1e-6
+#: Coordinates compared at once, to bound a task's memory.
+AT_ONCE = 4_000_000
+
+
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1) if len(vectors) else np.empty((0, 0))
+
+
+def centre_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    squared = (x ** 2).sum(1)[:, None] + (centres ** 2).sum(1)[None] - 2 * x @ centres.T
+    return np.sqrt(np.maximum(squared, 0))
+
+
+class Clusters:
+    """Centres of all groups, and once known the radius of each cluster."""
+
+    def __init__(self, centres: dict[object, np.ndarray], radii: dict[tuple, float] | None = None):
+        self.centres, self.radii = centres, radii
+
+    def nearest(self, group: object, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cluster of each row of ``x`` and its distance from the centre; one cluster if the group has no centre."""
+        if group not in self.centres:
+            return np.zeros(len(x), int), np.full(len(x), np.inf)
+        d = centre_distances(x, self.centres[group])
+        at = d.argmin(1)
+        return at, d[np.arange(len(x)), at]
+
+    def to_visit(self, group: object, x: np.ndarray, own: np.ndarray, reach: np.ndarray, k: int) -> list[np.ndarray]:
+        """The other clusters that may hold one of the ``k`` nearest of each row, none of which is beyond ``reach``."""
+        if group not in self.centres:
+            return [np.empty(0, int)] * len(x)
+        d = centre_distances(x, self.centres[group])
+        if d.shape[1] > k:
+            # A centre is a vector too; one of them may be the row itself.
+            reach = np.minimum(reach, np.partition(d, k, axis=1)[:, k])
+        radius = np.array([self.radii.get((group, j), -np.inf) for j in range(d.shape[1])])
+        least = np.maximum(d - radius, (d - d[np.arange(len(x)), own][:, None]) / 2)
+        may = least <= (reach + SLACK * (1 + np.sqrt((x ** 2).sum(1))))[:, None]
+        may[np.arange(len(x)), own] = False
+        return [np.flatnonzero(row) for row in may]
+
+
+def by_group(groups: pa.Array) -> list[tuple[object, np.ndarray]]:
+    rows: dict[object, list[int]] = {}
+    for i, g in enumerate(groups.to_pylist()):
+        rows.setdefault(g, []).append(i)
+    return [(g, np.array(at)) for g, at in rows.items()]
+
+
+def closest(asked: pa.Table, held: pa.Table, k: int) -> pa.Table:
+    """For every vector asked for, up to ``k`` nearest others of one cluster within its reach, ties by key."""
+    held = held.sort_by("_vid")
+    x, y = matrix(asked["_x"]), matrix(held["_x"])
+    ids, keys, reach = asked["_vid"].to_pylist(), held["_vid"].to_pylist(), asked["_reach"].to_numpy()
+    step, near = max(1, AT_ONCE // max(y.size, 1)), []
+    for i in range(0, len(x) if len(y) else 0, step):
+        part = x[i:i + step]
+        d = np.zeros((len(part), len(y)))
+        for c in range(y.shape[1]):
+            d += (part[:, c, None] - y[None, :, c]) ** 2
+        for q, row in enumerate(d, i):
+            within = np.flatnonzero(row <= reach[q])
+            if len(within) > k + 1:
+                within = within[row[within] <= np.partition(row[within], k)[k]]
+            best = within[np.argsort(row[within], kind="stable")]
+            near.append([{"_d": row[j], "_nv": keys[j]} for j in best[:k + 1].tolist() if keys[j] != ids[q]][:k])
+    near += [[]] * (len(x) - len(near))
+    key = asked.schema.field("_vid").type
+    return pa.table({"_vid": asked["_vid"], "_near": pa.array(near, pa.list_(pa.struct([("_d", pa.float64()), ("_nv", key)])))})
+
+
+def nearest_vectors(vecs: DataFrame, asked: DataFrame, k: int, seed: int) -> DataFrame:
+    """``_near``, the ``k`` nearest (squared distance, id) of each vector asked for; columns ``_vid``, ``_g`` and ``_x``."""
+    spark, sizes = vecs.sparkSession, vecs.groupBy("_g").agg(F.count("*").alias("_n"))
+    total = vecs.count()
+    share = F.least(1 / F.sqrt("_n"), F.lit(MOST_CENTRES / max(total, 1)))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_vid"), F.lit(1 << 40)) < share * (1 << 40)
+    centres: dict[object, list] = {}
+    for group, x in vecs.join(sizes, "_g").filter(drawn).select("_g", "_x").collect():
+        centres.setdefault(group, []).append(x)
+    known = spark.sparkContext.broadcast(Clusters({g: np.array(x) for g, x in centres.items()}))
+
+    @F.arrow_udf("struct<_c: int, _far: double>")
+    def placed(groups: pa.Array, vectors: pa.Array) -> pa.Array:
+        x, at, far = matrix(vectors), np.zeros(len(groups), np.int32), np.zeros(len(groups))
+        for g, rows in by_group(groups):
+            at[rows], far[rows] = known.value.nearest(g, x[rows])
+        return pa.StructArray.from_arrays([pa.array(at), pa.array(far)], ["_c", "_far"])
+
+    points = vecs.join(asked.select("_vid", F.lit(True).alias("_asked")), "_vid", "left").withColumn("_p", placed("_g", "_x"))
+    points = cut(points.select("_vid", "_g", "_x", "_asked", "_p._c", "_p._far"))
+    radii = {(g, c): far for g, c, far in points.groupBy("_g", "_c").agg(F.max("_far")).collect()}
+    sized = spark.sparkContext.broadcast(Clusters(known.value.centres, radii))
+
+    kind = f"_vid {vecs.schema['_vid'].dataType.simpleString()}"
+    found = f"{kind}, _near array<struct<_d: double, _nv: {vecs.schema['_vid'].dataType.simpleString()}>>"
+
+    def in_own(rows: pa.Table) -> pa.Table:
+        asked = rows.filter(rows["_asked"].is_valid())
+        return closest(asked.append_column("_reach", pa.array(np.full(len(asked), np.inf))), rows, k)
+
+    own = cut(points.groupBy("_g", "_c").applyInArrow(in_own, found))
+
+    @F.arrow_udf("array<int>")
+    def others(groups: pa.Array, vectors: pa.Array, at: pa.Array, reach: pa.Array) -> pa.Array:
+        x, own, far, out = matrix(vectors), at.to_numpy(), reach.to_numpy(zero_copy_only=False), [None] * len(groups)
+        for g, rows in by_group(groups):
+            for i, clusters in zip(rows, sized.value.to_visit(g, x[rows], own[rows], far[rows], k)):
+                out[i] = clusters
+        return pa.array(out, pa.list_(pa.int32()))
+
+    last = F.when(F.size("_near") >= k, F.sqrt(F.element_at("_near", k)["_d"])).otherwise(F.lit(float("inf")))
+    visits = points.filter("_asked").join(own.select("_vid", last.alias("_r")), "_vid").select(
+        "_vid", "_g", "_x", (F.col("_r") * F.col("_r") * (1 + SLACK)).alias("_reach"), F.explode(others("_g", "_x", "_c", "_r")).alias("_c"))
+    visits = visits.toDF(*visits.columns)   # columns of its own, so that both sides of the grouping can be told apart
+    far = visits.groupBy("_g", "_c").cogroup(points.groupBy("_g", "_c")).applyInArrow(lambda a, b: closest(a, b, k), found)
+    return own.unionByName(far.filter(F.size("_near") > 0)).groupBy("_vid").agg(
+        F.slice(F.array_sort(F.flatten(F.collect_list("_near"))), 1, k).alias("_near"))
 
 
 def nearest_neighbours(points: DataFrame, key: str, group: str, vec: str, k: int,
@@ -71,58 +169,23 @@ def nearest_neighbours(points: DataFrame, key: str, group: str, vec: str, k: int
     points = points.filter(F.col(group).isNotNull() & F.col(vec).isNotNull() & finite).select(key, group, vec)
     asked = points.select(key) if queries is None else queries.select(key).distinct()
 
-    # copies: each distinct vector keeps its k + 1 smallest keys (limited before the shuffle)
+    # Copies: each distinct vector keeps its k + 1 smallest keys (limited before the shuffle).
     first = Window.partitionBy(group, vec).orderBy(key)
     kept = points.withColumn("_c", F.row_number().over(first)).filter(F.col("_c") <= k + 1)
     vecs = cut(kept.groupBy(group, vec).agg(F.array_sort(F.collect_list(key)).alias("_keys"))
                .withColumn("_vid", F.col("_keys")[0]))
     owner = (points.join(asked, key, "left_semi").join(vecs.select(group, vec, "_vid"), [group, vec])
              .select(key, "_vid"))
+    named = vecs.select("_vid", F.col(group).alias("_g"), F.col(vec).alias("_x"))
+    near = nearest_vectors(named, owner.select("_vid").distinct(), k, seed)
 
-    dim = vecs.select(F.max(F.size(vec))).first()[0] or 0
-    d1, d2 = _directions(max(int(dim), 1), seed)
-    pts = vecs.select("_vid", group, vec, _dot(vec, d1).alias("_p1"), _dot(vec, d2).alias("_p2"))
-    ranked = global_position(pts, ["_p1", "_vid"], group=group, out="_rk", total=None)
-    q = ranked.join(owner.select("_vid").distinct(), "_vid", "left_semi")
-
-    # 1. radius from the k vectors before and after each query vector in first-projection order
-    off = F.array(*[F.lit(i) for i in range(-k, k + 1) if i != 0])
-    near_rank = q.select("_vid", group, vec, F.explode(F.transform(off, lambda o: F.col("_rk") + o)).alias("_rk"))
-    other = ranked.select(group, "_rk", F.col(vec).alias("_y"))
-    seeds = (near_rank.join(other, [group, "_rk"])
-             .groupBy("_vid").agg(F.array_sort(F.collect_list(F.sqrt(squared_distance(vec, "_y")))).alias("_ds")))
-    radius = F.element_at("_ds", F.least(F.size("_ds"), F.lit(k)))
-
-    # 2. cell size: the smallest power of two not below 2r, floored relative to the largest projection
-    top = ranked.select(F.max(F.greatest(F.abs("_p1"), F.abs("_p2"))).alias("m")).select(
-        F.ceil(F.log2(F.greatest(F.col("m"), F.lit(1e-300)))) - PRECISION_BITS).scalar()
-    qr = (q.join(seeds, "_vid")
-          .select("_vid", group, vec, "_p1", "_p2", (radius * (1 + RADIUS_SLACK) + RADIUS_SLACK).alias("_r"))
-          .withColumn("_l", F.greatest(F.ceil(F.log2(2 * F.col("_r"))), top).cast("int")))
-    cell = lambda c: F.floor(c / F.pow(F.lit(2.0), F.col("_l"))).cast("long")
-    levels = qr.groupBy(group).agg(F.collect_set("_l").alias("_ls"))
-    pc = (ranked.join(levels, group).select(group, F.col("_vid").alias("_nv"), F.col(vec).alias("_y"),
-                                            F.col("_p1").alias("_y1"), F.col("_p2").alias("_y2"),
-                                            F.explode("_ls").alias("_l"))
-          .withColumn("_c1", cell(F.col("_y1"))).withColumn("_c2", cell(F.col("_y2"))))
-    span = lambda p: F.array_distinct(F.array(cell(F.col(p) - F.col("_r")), cell(F.col(p) + F.col("_r"))))
-    qc = qr.withColumn("_c1", F.explode(span("_p1"))).withColumn("_c2", F.explode(span("_p2")))
-
-    # 3. exact tests; other vectors ranked within k by distance, expanded to their kept keys
-    cand = (qc.join(pc, [group, "_l", "_c1", "_c2"])
-            .filter((F.col("_vid") != F.col("_nv"))
-                    & (F.abs(F.col("_p1") - F.col("_y1")) <= F.col("_r"))
-                    & (F.abs(F.col("_p2") - F.col("_y2")) <= F.col("_r")))
-            .withColumn("_d", squared_distance(vec, "_y"))
-            .filter(F.col("_d") <= F.col("_r") * F.col("_r")))
-    near = cand.withColumn("_n", F.rank().over(Window.partitionBy("_vid").orderBy("_d"))).filter(F.col("_n") <= k)
-    rows = (near.select("_vid", "_nv", "_d", "_y")
-            .join(vecs.select(F.col("_vid").alias("_nv"), F.col("_keys").alias("_nks")), "_nv")
+    rows = (near.select("_vid", F.explode("_near").alias("_n")).select("_vid", "_n.*")
+            .join(vecs.select(F.col("_vid").alias("_nv"), F.col("_keys").alias("_nks"), F.col(vec).alias("_y")), "_nv")
             .select("_vid", F.explode(F.transform("_nks", lambda nk: F.struct(
                 F.col("_d").alias("sq_dist"), nk.alias("key"), F.col("_y").alias("vec")))).alias("_row")))
     others = rows.groupBy("_vid").agg(F.collect_list("_row").alias("_others"))
 
-    # 4. per key: own copies at distance 0, then the other vectors' rows; the k smallest by (distance, key)
+    # Per key: own copies at distance 0, then the other vectors' rows; the k smallest by (distance, key).
     own = F.transform(F.filter("_keys", lambda nk: nk != F.col(key)), lambda nk: F.struct(
         F.lit(0.0).alias("sq_dist"), nk.alias("key"), F.col(vec).alias("vec")))
     empty = F.array().cast(others.schema["_others"].dataType)

@@ -183,10 +183,16 @@ def model_oof(spark: SparkSession, base: str, model: str, as_of: str = fx.AS_OF)
 
 
 def boosted_tree_oof(spark: SparkSession, base: str) -> DataFrame:
-    """Out-of-fold probabilities of the boosted-tree family."""
+    """Out-of-fold probabilities of the boosted-tree family: 811 rounds of depth 6."""
     return model_oof(spark, base, "boosted")
 
 
+def short_boosted_tree_oof(spark: SparkSession, base: str, as_of: str = fx.AS_OF) -> DataFrame:
+    """Out-of-fold probabilities of boosted trees with 12 rounds of depth 4, a quick estimate."""
+    quick = Boosted(rounds=12, depth=4, step=0.3)
+    return out_of_fold(training_run(spark, base, as_of).labelled, quick, 5).select("vehicle_id", "fold", "p")
+
+
 def forest_oof(spark: SparkSession, base: str) -> DataFrame:
     """Out-of-fold probabilities of the random-forest family."""
     return model_oof(spark, base, "forest")

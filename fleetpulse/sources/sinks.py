@@ -75,6 +75,11 @@ def write_json(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").json(path)
 
 
+def write_csv(df: DataFrame, path: str, order: Sequence) -> None:
+    """Small result as one CSV file with a header, its rows in order."""
+    df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").option("header", True).csv(path)
+
+
 def write_features(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
