@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from fleetpulse.session import work_dir
+
 SYMBOLS = b"#*$%&|<>"
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -124,7 +126,10 @@ def rated(docs: DataFrame, steps: float = 4.0, min_rows: int = 200) -> DataFrame
     """
     counted = docs.select(F.struct("*").alias("doc"), text_counts("text").alias("c"))
     groups = docs.select("lang", "source", text_counts("text").alias("c"))
-    table = limits(groups, steps, min_rows)
+    # Read back from files, the limits have a known size: few enough go to where the texts are, else both sides are shuffled.
+    table, path = limits(groups, steps, min_rows), work_dir(docs.sparkSession, "quality_rules")
+    table.write.parquet(path)
+    table = docs.sparkSession.read.schema(table.schema).parquet(path)
     joined = counted.join(table, F.col("doc.lang").eqNullSafe(F.col("lang_"))
                           & F.col("doc.source").eqNullSafe(F.col("source_")), "left")
     m = measures(F.col("c"))

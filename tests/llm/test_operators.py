@@ -176,6 +176,31 @@ def test_every_notice_starts_with_a_cue_and_is_found():
         assert [(k, c) for _, k, _, c in scan("Intro.\n" + text + "\nMore words follow here.")][0] == (name, []), name
 
 
+def test_compression_ranks_notices_as_a_comparison_with_all_of_them_does(monkeypatch):
+    rng, scan = random.Random(31), licenses.Scanner(licenses.NOTICES, 0.1)
+    texts = []
+    for name in [*licenses.NOTICES] * 4:
+        words = licenses.NOTICES[name].split()
+        for _ in range(len(words) // 40):
+            i = rng.randrange(1, len(words) - 1)
+            words[i:i + 1] = rng.choice([[], [invented(rng, 1)], [words[i], invented(rng, 1)]])
+        texts.append(" ".join(words))
+
+    def best(text):
+        """Notices that explain most words of the text, each word changed counting against them, with their changes."""
+        words = [licenses.plain(w) for w in licenses.WORD.findall(text)]
+        changes = {k: len(licenses.compared(own, words)[0]) for k, own in scan.words.items()}
+        worth = {k: len(own) - changes[k] for k, own in scan.words.items() if changes[k] <= scan.allowed[k]}
+        return [(k, changes[k]) for k in worth if worth[k] == max(worth.values())]
+
+    def agreeing():
+        return sum(next(((k, len(c)) for _, k, _, c in scan(t)), None) in best(t) for t in texts)
+
+    assert agreeing() >= 0.97 * len(texts)
+    monkeypatch.setattr(scan, "saved", lambda notice, block: (1000, 1.0))
+    assert agreeing() < 0.9 * len(texts)
+
+
 def test_line_quality_of_held_out_documents(spark, odd_docs, no_docs):
     rng = random.Random(12)
     good = lambda: "\n".join(invented(rng, 9).capitalize() + "." for _ in range(rng.randint(1, 9)))
