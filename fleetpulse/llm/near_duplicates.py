@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
@@ -84,20 +85,20 @@ def signatures(texts: list[str | None]) -> np.ndarray:
     return winner.reshape(-1, REGISTERS)
 
 
-@F.pandas_udf(StructType([StructField("bands", ArrayType(LongType())), StructField("sketch", BinaryType())]))
-def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+@F.arrow_udf(StructType([StructField("bands", ArrayType(LongType())), StructField("sketch", BinaryType())]))
+def signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """A text's band keys and one byte of each register; no keys without a word."""
     for batch in batches:
         bands, sketches = [], []
-        for i in range(0, len(batch), 512):
-            texts = list(batch.iloc[i:i + 512])
+        for i in range(0, len(batch), 256):
+            texts = batch.slice(i, 256).to_pylist()
             won = signatures(texts)
             keys = np.zeros((len(texts), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for r in range(ROWS):
                 keys = mixed(keys + won[:, r::ROWS] * STEPS[r])
             bands += [k if w.any() else k[:0] for w, k in zip(won, keys.astype(np.int64))]
             sketches += [s.tobytes() for s in won.astype(np.uint8)]
-        yield pd.DataFrame({"bands": bands, "sketch": sketches})
+        yield pa.StructArray.from_arrays([pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())], ["bands", "sketch"])
 
 
 def forest(sketches: np.ndarray, least: float) -> list[tuple[int, int]]:

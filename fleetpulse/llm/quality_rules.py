@@ -19,7 +19,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -73,10 +74,12 @@ def counts_of(text: str | None) -> tuple:
             len(raw) - len(raw.translate(None, CAPITALS)))
 
 
-@F.pandas_udf(StructType([StructField(c, LongType()) for c in ALL_COUNTS]))
-def text_counts(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+@F.arrow_udf(StructType([StructField(c, LongType()) for c in ALL_COUNTS]))
+def text_counts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in texts:
-        yield pd.DataFrame([counts_of(x) for x in batch], columns=ALL_COUNTS)
+        # One text at a time: a batch of long texts as Python strings would take several times its size.
+        counts = np.array([counts_of(x.as_py()) for x in batch], np.int64).reshape(-1, len(ALL_COUNTS))
+        yield pa.StructArray.from_arrays([pa.array(c) for c in counts.T], ALL_COUNTS)
 
 
 def measures(c: Column) -> dict[str, Column]:
