@@ -13,8 +13,9 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml.classification import (
-    LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
+    LogisticRegression, MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier, RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -152,6 +153,14 @@ class Neural:
         return normalise(class_probabilities())
 
 
+def hidden_signals(model: MultilayerPerceptronClassificationModel, x: np.ndarray) -> np.ndarray:
+    """Outputs of the network's first hidden layer for each row of ``x``, all between 0 and 1."""
+    n_in, n_out = model.getLayers()[:2]
+    saved = np.array(model.weights.toArray())
+    weights, bias = saved[:n_in * n_out].reshape(n_in, n_out), saved[n_in * n_out:(n_in + 1) * n_out]
+    return 1 / (1 + np.exp(-(x @ weights + bias)))
+
+
 @dataclass(frozen=True)
 class Linear:
     """Multinomial logistic regression; ``c`` is the inverse L2 strength per row (sklearn-style)."""

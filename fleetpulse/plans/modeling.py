@@ -14,7 +14,9 @@ from __future__ import annotations
 import json
 import logging
 from dataclasses import dataclass, field
+from types import SimpleNamespace
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import vector_to_array
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.learn import (
-    Boosted, Forest, Linear, Neural, Uniform, features_vector, oversample, out_of_fold, parallel, poisson_weight,
+    Boosted, Forest, Linear, Neural, Uniform, features_vector, hidden_signals, oversample, out_of_fold, parallel, poisson_weight,
     stratified_folds, to_vector, unit_hash,
 )
 from fleetpulse.operators.scaling import fill_numeric, moments, standardise_with
@@ -210,6 +212,45 @@ def stratified_folds_of_vehicles(spark: SparkSession, base: str, as_of: str = fx
     return stratified_folds(lab, "vehicle_id", "label_idx", k, seed).select("vehicle_id", "label_idx", "fold")
 
 
+def interactions_of(rows: DataFrame, cols: list[str], fold: int, keep: int, network: Neural) -> DataFrame:
+    """The signals of one fold's vehicles, from a network and scaling learned on the other folds."""
+    train = F.col("fold") != fold
+    found = moments(rows.filter(train), cols)
+    z = features_vector(standardise_with(rows, "vehicle_id", cols, found), cols).select("vehicle_id", "features")
+    z = cut(z.join(rows.select("vehicle_id", "fold", F.col("label_idx").cast("double").alias("label")), "vehicle_id"))
+    if z.filter(train).select("label").distinct().count() < 2:
+        return z.filter(~train).select("vehicle_id", "fold", F.array(*[F.lit(0.0)] * keep).alias("interactions"))
+    model = network.fit(z.filter(train))
+    # The model itself can't leave this process; its layers and weights are all that tasks need.
+    layers = SimpleNamespace(getLayers=lambda sizes=model.getLayers(): sizes, weights=model.weights)
+
+    @F.arrow_udf("array<double>")
+    def signals(vectors: pa.Array) -> pa.Array:
+        x = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), len(cols))
+        return pa.array(hidden_signals(layers, x).tolist(), pa.list_(pa.float64()))
+
+    z = z.select("vehicle_id", "fold", signals(vector_to_array("features")).alias("s"))
+    spread = z.filter(train).select("s").agg(*[F.var_pop(F.col("s")[i]) for i in range(network.hidden)]).first()
+    best = sorted(sorted(range(network.hidden), key=lambda i: (-spread[i], i))[:keep], key=lambda i: (spread[i], i))
+    return z.filter(~train).select("vehicle_id", "fold", F.array(*[F.col("s")[i] for i in best]).alias("interactions"))
+
+
+def learned_interaction_features(spark: SparkSession, base: str, as_of: str = fx.AS_OF, k: int = 5, keep: int = 4) -> DataFrame:
+    """Per labelled vehicle, the ``keep`` most varied hidden signals of a classifier network that never saw it.
+
+    The least varied of them comes first.  Without two labels to tell apart the signals are 0.
+    """
+    folds = stratified_folds_of_vehicles(spark, base, as_of, k)
+    rows = feature_matrix(spark, base, as_of, folds)
+    cols = feature_columns(rows)
+    rows = cut(rows.join(folds, "vehicle_id"))
+    parts = parallel([lambda i=i: interactions_of(rows, cols, i, keep, Neural()) for i in range(k)])
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # ---- learned features on the telemetry statistics ----------------------------------------------------------
 
 
