@@ -1,10 +1,13 @@
 """Near duplicates by ProbMinHash signatures.
 
-A text is the set of its five-word shingles; how often one occurs doesn't count.
-Every shingle is a Poisson process of the same rate: its arrivals fall on random
-registers of the signature, and each register keeps the shingle that arrived
-first.  Two signatures agree in a register with a probability that is the
-Jaccard similarity of their texts, the measure that decides in the end.  A
+A text is the set of its five-word shingles.  A shingle weighs the logarithm of
+its length, so long words count for more than short ones; how often it occurs
+doesn't count.  Every shingle is a Poisson process whose rate is its weight: its
+arrivals fall on random registers of the signature, and each register keeps the
+shingle that arrived first.  Two signatures agree in a register with a
+probability that is the probability Jaccard similarity of their texts.  As a
+shingle weighs the same in every text, that is the weight of the shingles they
+share over the weight of all they have, the measure that decides in the end.  A
 shingle is dropped as soon as it arrives later than every register was filled,
 so most give a few arrivals.
 
@@ -13,10 +16,14 @@ within that band.  Each group of texts gives a spanning forest of its likeliest
 links, not all pairs: it connects whatever the pairs connect by their estimated
 likeness.  A group of very many texts is connected as a whole, without
 estimates.  Texts connected so far meet, and those that pairs of sufficient exact
-Jaccard similarity connect form a class.  Estimates only decide which texts
-meet, never which of them belong together.  Very many connected texts are dealt
-into parts of limited size, and every two parts meet, so that the work for them
-grows with the square of their number if they turn out not to be alike.
+similarity connect form a class.  Estimates only decide which texts meet, never
+which of them belong together.
+
+Pages of one template are often connected without being near duplicates.  Where
+connected texts are too many to meet at once, they are told apart by their rare
+shingles first: a pair that is alike enough shares one of those that make up the
+first part of either text's weight, rare shingles first.  Only texts connected by
+these go on.  They are dealt into parts of limited size, and every two parts meet.
 
 Defined cases: equal texts are in one class, whatever their length; texts under
 five words are one shingle; a null text is in a class of its own row's id; rows
@@ -35,6 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from fleetpulse.llm.components import components
+from fleetpulse.llm.contamination import bit_table
 from fleetpulse.session import work_dir
 
 SHINGLE = 5
@@ -51,32 +59,35 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Hashes of a text's word windows, repeats included; case doesn't count."""
+def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's different word windows, sorted, and their weights; case doesn't count."""
     from xxhash import xxh3_64_intdigest
     words = text.lower().encode().split() if text else []
     h = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    n = max(len(h) - SHINGLE + 1, min(len(h), 1))
+    ends = np.cumsum([0, *map(len, words)])
+    n, width = max(len(h) - SHINGLE + 1, min(len(h), 1)), min(SHINGLE, len(h))
     out = np.zeros(n, np.uint64)
-    for i in range(min(SHINGLE, len(h))):
+    for i in range(width):
         out += mixed(h[i:i + n] + STEPS[i])
-    return mixed(out)
+    found, first = np.unique(mixed(out), return_index=True)
+    # Whole sixteenths, so that sums don't depend on their order.
+    return found, np.rint(16 * np.log2(1 + ends[first + width] - ends[first])).astype(np.uint16)
 
 
 def signatures(texts: list[str | None]) -> np.ndarray:
     """The shingle that arrived first in each register, for each text with a word."""
-    sets = [np.unique(shingles(t)) for t in texts]
-    doc = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    shingle = np.concatenate(sets)
+    sets = [shingles(t) for t in texts]
+    doc = np.repeat(np.arange(len(sets)), [len(s) for s, _ in sets])
+    shingle, rate = (np.concatenate(c) for c in zip(*sets))
     first = np.full(len(sets) * REGISTERS, np.inf)
     winner = np.zeros(len(sets) * REGISTERS, np.uint64)
     time, latest, nth = np.zeros(len(doc)), np.full(len(sets), np.inf), 0
     while len(doc):
         nth += 1
         h = mixed(shingle + np.array([nth], np.uint64) * STEPS[0])
-        time = time - np.log(((h >> np.uint64(24)) + np.uint64(1)) * 2.0 ** -40)
+        time = time - np.log(((h >> np.uint64(24)) + np.uint64(1)) * 2.0 ** -40) / rate
         early = time < latest[doc]
-        doc, shingle, time, h = doc[early], shingle[early], time[early], h[early]
+        doc, shingle, rate, time, h = doc[early], shingle[early], rate[early], time[early], h[early]
         slot = doc * REGISTERS + (((h & np.uint64(0xFFFFFF)) * np.uint64(REGISTERS)) >> np.uint64(24)).astype(np.int64)
         np.minimum.at(first, slot, time)
         won = first[slot] == time
@@ -85,13 +96,25 @@ def signatures(texts: list[str | None]) -> np.ndarray:
     return winner.reshape(-1, REGISTERS)
 
 
+def slices(texts: pa.Array, most: int = 256, size: int = 1 << 20) -> Iterator[list[str | None]]:
+    """The texts in lists of at most ``most``, each ended by the text that takes it over ``size`` characters."""
+    part, held = [], 0
+    for text in texts:
+        part.append(text.as_py())
+        held += len(part[-1] or "")
+        if len(part) == most or held > size:
+            yield part
+            part, held = [], 0
+    if part:
+        yield part
+
+
 @F.arrow_udf(StructType([StructField("bands", ArrayType(LongType())), StructField("sketch", BinaryType())]))
 def signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """A text's band keys and one byte of each register; no keys without a word."""
     for batch in batches:
         bands, sketches = [], []
-        for i in range(0, len(batch), 256):
-            texts = batch.slice(i, 256).to_pylist()
+        for texts in slices(batch):
             won = signatures(texts)
             keys = np.zeros((len(texts), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for r in range(ROWS):
@@ -149,11 +172,14 @@ def likely_links(least: float):
 def candidates(texts: DataFrame, threshold: float, block: int = 512) -> DataFrame:
     """Links ``a``-``b`` that connect all likely pairs of the rows ``copy, bands, sketch``, one for each distinct text.
 
-    Groups of over ``block`` texts link each text to their first one.
+    Groups of over ``block`` texts link each text to their first one.  Where
+    rows have a number ``near``, two texts only need to meet if the key they share is
+    among the first ``near`` of one of them.
     """
-    each = texts.select("copy", F.explode("bands").alias("key"))
-    sizes = each.groupBy("key").agg(F.count("*").alias("n"), F.min("copy").alias("lead")).filter("n > 1")
-    shared = each.join(sizes, "key")
+    near = F.col("near") if "near" in texts.columns else F.size("bands")
+    each = texts.select("copy", near.alias("near"), F.posexplode("bands").alias("at", "key")).withColumn("near", F.col("at") < F.col("near"))
+    sizes = each.groupBy("key").agg(F.count("*").alias("n"), F.min(F.when(F.col("near"), F.col("copy"))).alias("lead"))
+    shared = each.join(sizes.filter("n > 1 and lead is not null"), "key")
     kind = texts.schema["copy"].dataType.simpleString()
     links = (shared.filter(F.col("n") <= block).select("key", "copy").join(texts.select("copy", "sketch"), "copy")
              .repartition("key").sortWithinPartitions("key", "copy").select("key", "copy", "sketch")
@@ -162,20 +188,61 @@ def candidates(texts: DataFrame, threshold: float, block: int = 512) -> DataFram
     return links.unionByName(leads).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def exact_links(texts: list[str], threshold: float) -> list[tuple[int, int]]:
+@F.arrow_udf(ArrayType(LongType()))
+def shingle_keys(texts: pa.Array) -> pa.Array:
+    return pa.array([shingles(t.as_py())[0].view(np.int64) for t in texts], pa.list_(pa.int64()))
+
+
+def told_apart(texts: DataFrame, threshold: float, rare: int = 8) -> DataFrame:
+    """``node`` and ``root`` of the rows ``node, root, sketch, text`` that can be alike; ``root`` is theirs alone.
+
+    Two texts of at least ``threshold`` have at most 1 - threshold of their weight
+    for themselves, and one of them at most (1 - threshold) / (1 + threshold).  So
+    the first shingle they share, in an order that is the same for all, comes
+    before that much of their weight is passed.  Shingles of over ``rare`` texts
+    come last in the order; which those are changes the work, not the result.
+    """
+    spark, path = texts.sparkSession, work_dir(texts.sparkSession, "told_apart")
+    counts = texts.select(F.explode(shingle_keys("text")).alias("fingerprint")).groupBy("fingerprint").count()
+    counts.filter(F.col("count") > rare).select("fingerprint").write.parquet(f"{path}/common")
+    common = spark.sparkContext.broadcast(bit_table(spark.read.schema("fingerprint long").parquet(f"{path}/common")))
+
+    @F.arrow_udf("struct<near: int, bands: array<bigint>>")
+    def first_part(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = common.value
+        for batch in batches:
+            near, keys = [], []
+            for text in batch:
+                found, weight = shingles(text.as_py())
+                bit = found & np.uint64(8 * len(table) - 1)
+                often = (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1
+                order = np.argsort(often, kind="stable")
+                passed = np.cumsum(weight[order], dtype=np.int64) - weight[order]
+                # A little more than the bounds, so that rounding loses nothing.
+                own = (1 - threshold + 1e-9) * weight.sum(dtype=np.int64)
+                near.append(int(np.searchsorted(passed, own / (1 + threshold), "right")))
+                keys.append(found[order[:np.searchsorted(passed, own, "right")]].view(np.int64))
+            yield pa.StructArray.from_arrays([pa.array(near, pa.int32()), pa.array(keys, pa.list_(pa.int64()))], ["near", "bands"])
+
+    keyed = texts.select("node", "root", "sketch", first_part("text").alias("p"))
+    keyed = keyed.select(F.col("node").alias("copy"), "sketch", "p.near", F.transform("p.bands", lambda k: F.xxhash64("root", k)).alias("bands"))
+    keyed.write.parquet(f"{path}/keyed")
+    return components(candidates(spark.read.schema(keyed.schema).parquet(f"{path}/keyed"), threshold))
+
+
+def exact_links(sets: list[tuple[np.ndarray, np.ndarray]], threshold: float) -> list[tuple[int, int]]:
     """Links that connect what all pairs of at least ``threshold`` exact similarity connect."""
-    sets = [np.unique(shingles(t)) for t in texts]
-    sizes = np.array([len(s) for s in sets])
-    ends, ids = np.cumsum(sizes), np.unique(np.concatenate(sets), return_inverse=True)[1]
-    own = np.zeros(ids.max() + 1, np.uint8)
+    sizes, total = np.array([len(s) for s, _ in sets]), np.array([w.sum(dtype=np.int64) for _, w in sets])
+    ends, ids = np.cumsum(sizes), np.unique(np.concatenate([s for s, _ in sets]), return_inverse=True)[1]
+    own = np.zeros(ids.max() + 1, np.uint16)
     left, rest, reached, out = np.arange(len(sets)), ids, [], []
     while len(left):
         i = reached.pop() if reached else int(left[0])
         mine = ids[ends[i] - sizes[i]:ends[i]]
-        own[mine] = 1
+        own[mine] = sets[i][1]
         common = np.add.reduceat(own[rest], np.cumsum(sizes[left]) - sizes[left], dtype=np.int64)
         own[mine] = 0
-        near = common / (sizes[i] + sizes[left] - common) >= threshold
+        near = common / (total[i] + total[left] - common) >= threshold
         if near.any():
             found = [int(j) for j in left[near] if j != i]
             out += [(i, j) for j in found]
@@ -186,22 +253,21 @@ def exact_links(texts: list[str], threshold: float) -> list[tuple[int, int]]:
 
 def verified_links(threshold: float):
     """Exact links within each group of rows ``key, copy, text`` that come sorted by key and copy."""
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, copies, texts = None, [], []
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, copies, sets = None, [], []
 
-        def linked() -> list[tuple]:
-            return [(copies[i], copies[j]) for i, j in exact_links(texts, threshold)] if len(copies) > 1 else []
+        def linked() -> pa.RecordBatch:
+            pairs = exact_links(sets, threshold) if len(copies) > 1 else []
+            return pa.RecordBatch.from_arrays([pa.array([copies[p[end]] for p in pairs], pa.binary()) for end in (0, 1)], ["a", "b"])
 
         for batch in batches:
-            found = []
-            for k, copy, text in zip(batch["key"], batch["copy"], batch["text"]):
-                if k != key:
-                    found += linked()
-                    key, copies, texts = k, [], []
-                copies.append(copy)
-                texts.append(text)
-            yield pd.DataFrame(found, columns=["a", "b"])
-        yield pd.DataFrame(linked(), columns=["a", "b"])
+            for k, copy, text in zip(*(batch[c] for c in ("key", "copy", "text"))):
+                if k.as_py() != key:
+                    yield linked()
+                    key, copies, sets = k.as_py(), [], []
+                copies.append(copy.as_py())
+                sets.append(shingles(text.as_py()))
+        yield linked()
 
     return link
 
@@ -232,11 +298,20 @@ def classes(docs: DataFrame, threshold: float = 0.8, part_bytes: int = 4 << 20)
     texts = spark.read.schema("copy binary, id long, size int, bands array<long>, sketch binary").parquet(f"{path}/texts")
     # Short keys do here: should two texts share one, they only meet needlessly.
     likely = components(candidates(texts.select(F.xxhash64("copy").alias("copy"), "bands", "sketch"), threshold))
-    members = texts.select("id", "copy", "size", F.xxhash64("copy").alias("node")).join(likely, "node").drop("node")
+    members = texts.select("id", "copy", "size", "sketch", F.xxhash64("copy").alias("node")).join(likely, "node")
+    members.write.parquet(f"{path}/members")
+    members = spark.read.schema(members.schema).parquet(f"{path}/members")
+    many = members.groupBy("root").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > part_bytes).select("root")
+    if not many.isEmpty():
+        crowd = members.join(many, "root")
+        found = docs.select(*row_key(F.col("text")), "text").join(crowd, ["id", "copy"])
+        found.dropDuplicates(["node"]).select("node", "root", "sketch", "text").write.parquet(f"{path}/crowd")
+        left = told_apart(spark.read.schema("node long, root long, sketch binary, text string").parquet(f"{path}/crowd"), threshold)
+        members = members.join(many, "root", "left_anti").unionByName(crowd.drop("root").join(left, "node"))
     fetched = (docs.select(*row_key(F.col("text")), "text").join(meeting(members, part_bytes), ["id", "copy"])
                .groupBy("id", "copy").agg(F.first("text").alias("text"), F.first("keys").alias("keys")))
     verified = (fetched.select(F.explode("keys").alias("key"), "copy", "text").repartition("key").sortWithinPartitions("key", "copy")
-                .mapInPandas(verified_links(threshold), "a binary, b binary"))
+                .mapInArrow(verified_links(threshold), "a binary, b binary"))
     roots = components(verified).withColumnRenamed("node", "copy")
     return rows.select("id", "copy").join(roots, "copy", "left").select("id", "copy", F.coalesce("root", "copy").alias("root"))
 

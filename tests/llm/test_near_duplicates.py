@@ -1,9 +1,11 @@
 """Near-duplicate classes against the components of all pairs."""
 
+import math
 import random
 from functools import partial
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from fleetpulse.llm import near_duplicates as nd
 from fleetpulse.llm.components import components
@@ -18,6 +20,17 @@ def grouped(pairs: list[tuple[int, int]], n: int) -> list[int]:
     return root
 
 
+def weighted(text: str) -> dict[tuple, int]:
+    """The weight of each shingle: sixteenths of the logarithm of its length."""
+    words = text.lower().split()
+    return {s: round(16 * math.log2(1 + len("".join(s).encode()))) for s in
+            (tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1))))}
+
+
+def share(a: dict, b: dict) -> float:
+    return sum(a[s] for s in a.keys() & b.keys()) / sum((a | b).values())
+
+
 def test_classes_equal_components_of_all_pairs(spark):
     rng = random.Random(11)
     texts = []
@@ -29,8 +42,7 @@ def test_classes_equal_components_of_all_pairs(spark):
                 copy[rng.randrange(len(copy))] = invented(rng, 1)
             texts.append(" ".join(copy))
     docs = spark.createDataFrame([(i, t, None, None, 1, "", "") for i, t in enumerate(texts)], COLUMNS)
-    sets = [np.unique(nd.shingles(t)) for t in texts]
-    share = lambda a, b: len(np.intersect1d(a, b)) / len(np.union1d(a, b))
+    sets = [weighted(t) for t in texts]
     pairs = [(i, j) for i in range(len(texts)) for j in range(i) if share(sets[i], sets[j]) >= 0.8]
     got = {r["doc_id"]: r["class_id"] for r in nd.classified(docs).collect()}
     assert [got[i] for i in range(len(texts))] == grouped(pairs, len(texts))
@@ -69,15 +81,38 @@ def test_repeated_lines_do_not_part_texts(spark):
 
 
 def test_registers_agree_as_often_as_texts_are_alike():
+    """Words that differ are long ones, so weights take the texts further apart than their numbers of shingles."""
     rng = random.Random(2)
-    words = invented(rng, 400).split()
-    agreed = []
-    for i in range(30):
-        changed = words[:300] + invented(rng, 60).split()
-        a, b = nd.signatures([" ".join(words), " ".join(changed)])
-        p, q = (np.unique(nd.shingles(" ".join(w))) for w in (words, changed))
-        agreed.append((a == b).mean() - len(np.intersect1d(p, q)) / len(np.union1d(p, q)))
-    assert abs(np.mean(agreed)) < 0.04
+    words = "a b c d e f g h i j k l m n o p q r s t u v w x y z".split()
+    agreed, by_number = [], []
+    for i in range(60):
+        same = [rng.choice(words) for _ in range(300)]
+        a, b = (" ".join(same + ["".join(rng.choice(words) for _ in range(60)) for _ in range(60)]) for _ in range(2))
+        p, q = nd.signatures([a, b])
+        a, b = weighted(a), weighted(b)
+        agreed.append((p == q).mean() - share(a, b))
+        by_number.append((p == q).mean() - len(a.keys() & b.keys()) / len(a | b))
+    assert abs(np.mean(agreed)) < 0.02 and np.mean(by_number) < -0.1
+
+
+def test_crowds_are_told_apart_by_rare_shingles(spark):
+    """Pages of one template, about 0.7 alike, of which some are copied with a few words more."""
+    rng = random.Random(24)
+    template, texts = invented(rng, 200), []
+    for i in range(200):
+        page = f"{template} {invented(rng, 40)}"
+        texts += [page, f"{page} {invented(rng, rng.randint(1, 60))}"] if i % 10 == 0 else [page]
+    sets = [weighted(t) for t in texts]
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i) if share(sets[i], sets[j]) >= 0.8]
+    docs = spark.createDataFrame([(i, t, None, None, 1, "", "") for i, t in enumerate(texts)], COLUMNS)
+    signed = docs.select(F.col("doc_id").alias("node"), F.lit(0).cast("long").alias("root"), nd.signed("text").sketch.alias("sketch"), "text")
+    left = {r["node"]: r["root"] for r in nd.told_apart(signed, 0.8).collect()}
+    assert pairs and all(left[i] == left[j] for i, j in pairs) and len(left) <= 2 * 20
+    got = {}
+    for r in nd.classes(docs, part_bytes=50_000).collect():
+        got.setdefault(r["root"], set()).add(r["id"])
+    roots = grouped(pairs, len(texts))
+    assert sorted(map(min, got.values())) == sorted(set(roots)) and all(len({roots[i] for i in ids}) == 1 for ids in got.values())
 
 
 def test_large_groups_are_divided_and_stay_connected(spark):
