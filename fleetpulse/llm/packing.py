@@ -17,6 +17,7 @@ rows are packed as often as they occur; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections import deque
@@ -33,7 +34,9 @@ from fleetpulse.session import work_dir
 
 TIERS = (512, 1024, 2048, 4096)
 END_ID = 2
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 200_000
+#: Chunks encoded as one text, and what stands between them there.
+JOINED, BETWEEN = 128, " | "
 #: Marks between a letter and a blank; the pattern starts with the mark, which is quick to search for.
 MARKS = re.compile(r"[.,!?;:](?<=[^\W\d_].)[.,!?;:]*(?=\s)")
 PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
@@ -52,8 +55,11 @@ class ChunkEncoder:
     """
 
     def __init__(self, path: str):
+        # Threads of the tokenizer's own would only compete with Spark's tasks, and each keeps memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.between = self.ids([BETWEEN])[0][0]
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -73,8 +79,20 @@ class ChunkEncoder:
                 new.append(chunk)
             else:
                 self.known[chunk] = ids
-        for chunk, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(e.ids, "<u4").tobytes()
+        for i in range(0, len(new), JOINED):
+            self.known.update(zip(new[i:i + JOINED], self.encoded(new[i:i + JOINED])))
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encoded(self, chunks: list[str]) -> list[bytes]:
+        """Each chunk's ids, from one text that holds them all, which is quicker."""
+        ids = self.ids([BETWEEN.join(chunks)])[0]
+        ends = (np.flatnonzero(ids == self.between) * 4).tolist()
+        if len(ends) != len(chunks) - 1:  # a chunk holds the mark itself
+            return [x.tobytes() for x in self.ids(chunks)]
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(raw)])]
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text, with the end-of-document id."""
