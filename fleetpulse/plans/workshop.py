@@ -61,21 +61,26 @@ def parts_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
             .select("category", "month", F.coalesce("replaced", F.lit(0)).alias("replaced"), "stock", "minimum", "daily_demand", "reorder_date"))
 
 
-def fault_service_response(spark: SparkSession, base: str) -> DataFrame:
-    """The first service of the vehicle on or after the day each fault was detected.
+def answered_faults(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
+    """Faults with ``columns``, the ``day`` of detection and ``s``, the vehicle's first service on or after that day.
 
     Services and faults first come down to one row per vehicle and day, so the
     search runs over days, however many rows a vehicle has.
     """
-    day = F.to_date("detected_timestamp")
-    faults = read_table(spark, base, "diagnostic_codes", ["dtc_id", "vehicle_id", "detected_timestamp"]).select("dtc_id", "vehicle_id", day.alias("day"))
+    day = F.to_date("detected_timestamp").alias("day")
+    faults = read_table(spark, base, "diagnostic_codes", ["vehicle_id", "detected_timestamp", *columns]).select("vehicle_id", day, *columns)
     services = read_table(spark, base, "maintenance_records", ["maintenance_id", "vehicle_id", "service_date", "service_type"])
     first = services.groupBy("vehicle_id", F.col("service_date").alias("day")).agg(
         F.min(F.struct("maintenance_id", "service_date", "service_type")).alias("s"))
     days = faults.select("vehicle_id", "day").distinct().join(first, ["vehicle_id", "day"], "full")
     ahead = Window.partitionBy("vehicle_id").orderBy("day").rowsBetween(0, Window.unboundedFollowing)
     answered = days.select("vehicle_id", "day", F.first("s", ignorenulls=True).over(ahead).alias("s"))
-    return faults.join(answered, ["vehicle_id", "day"], "left").select(
+    return faults.join(answered, ["vehicle_id", "day"], "left")
+
+
+def fault_service_response(spark: SparkSession, base: str) -> DataFrame:
+    """The first service of the vehicle on or after the day each fault was detected."""
+    return answered_faults(spark, base, ["dtc_id"]).select(
         "dtc_id", "vehicle_id", "s.maintenance_id", "s.service_date", "s.service_type",
         F.date_diff("s.service_date", "day").alias("days_to_service"))
 
