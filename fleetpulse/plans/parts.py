@@ -66,15 +66,15 @@ def wear_fit(lives: DataFrame) -> DataFrame:
     found = logs.groupBy("category", "longest").agg(
         F.count_if("ended").alias("completed"), F.count_if(~F.col("ended")).alias("unfinished"),
         F.avg(F.when(F.col("ended"), F.col("x"))).alias("mean")).select("*", low.alias("low"), high.alias("high"))
+    known = found.columns
     at = lambda i: F.col("low") + (F.col("high") - F.col("low")) * i / (TRIED + 1)
     for _ in range(PASSES):
-        tried = logs.select("category", "x").join(F.broadcast(found), "category")
-        weight = lambda i: F.exp(F.exp(at(i)) * F.col("x"))
-        # The slope's sign at each shape; it is positive below the best one.
-        slopes = tried.groupBy(*found.columns).agg(*[
-            (F.exp(-at(i)) + F.col("mean") - F.sum(weight(i) * F.col("x")) / F.sum(weight(i)) > 0).cast("int").alias(f"s{i}") for i in range(1, TRIED + 1)])
-        below = sum((F.col(f"s{i}") for i in range(1, TRIED + 1)), F.lit(0))
-        found = cut(slopes.select(*found.columns[:-2], at(below).alias("low"), at(below + 1).alias("high")))
+        tried = (logs.select("category", "x").join(F.broadcast(found), "category")
+                 .select(*known, "x", F.explode(F.sequence(F.lit(1), F.lit(TRIED))).alias("i"))
+                 .withColumn("weight", F.exp(F.exp(at(F.col("i"))) * F.col("x"))))
+        slopes = tried.groupBy(*known, "i").agg((F.sum(F.col("weight") * F.col("x")) / F.sum("weight")).alias("pull"))
+        below = slopes.groupBy(*known).agg(F.count_if(F.exp(-at(F.col("i"))) + F.col("mean") > F.col("pull")).alias("below"))
+        found = cut(below.select(*known[:-2], at(F.col("below")).alias("low"), at(F.col("below") + 1).alias("high")))
     shape = F.exp((F.col("low") + F.col("high")) / 2)
     fits = F.col("mean") < 0
     total = (logs.select("category", "x").join(F.broadcast(found), "category").groupBy(*found.columns)
