@@ -78,7 +78,8 @@ def sides(words: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def near_words(words: DataFrame) -> DataFrame:
     """For each word with near words, ``near``: a struct (-n, word) of each."""
     keyed = words.select("word", "n", sides("word").alias("s"))
-    side = lambda name, to: keyed.select(F.struct("word", "n").alias(to), F.explode(f"s.{name}").alias("key"))
+    # A word has dozens of signatures, which Spark's size estimates leave out: without the hint all of them may be broadcast.
+    side = lambda name, to: keyed.select(F.struct("word", "n").alias(to), F.explode(f"s.{name}").alias("key")).hint("merge")
     pairs = side("shorter", "a").join(side("longer", "b"), "key").filter(
         ((F.length("a.word") < F.length("b.word")) | (F.col("a.word") < F.col("b.word"))) & (F.levenshtein("a.word", "b.word", 1) == 1))
     both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
@@ -96,7 +97,7 @@ def variants(docs: DataFrame, min_length: int = 6, min_count: int = 5, times: in
     kept = lambda df, name: (df.write.parquet(f"{path}/{name}"), spark.read.schema(df.schema).parquet(f"{path}/{name}"))[1]
     words = kept(word_counts(docs, min_length).filter(F.col("n") >= min_count), "words")
     best = F.array_min("near")
-    found = words.join(near_words(words), "word", "left").select(
+    found = words.join(near_words(words).hint("merge"), "word", "left").select(
         "word", "n", F.greatest(F.size("near"), F.lit(0)).cast("long").alias("n_near"),
         F.when(-best["less"] >= times * F.col("n"), best).alias("form"))
     found = kept(found.select("word", F.col("form.word").alias("form"), "n", "n_near", (-F.col("form.less")).alias("form_n")), "forms")
@@ -104,9 +105,9 @@ def variants(docs: DataFrame, min_length: int = 6, min_count: int = 5, times: in
     while True:
         # Each pass doubles how far a root lies ahead; counts grow along a chain, so it is short.
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = roots.join(ahead, "root", "left")
+        moved = roots.join(ahead.hint("merge"), "root", "left")
         if moved.filter("next is not null").isEmpty():
             break
         step += 1
         roots = kept(moved.select("word", F.coalesce("next", "root").alias("root")), f"roots{step}")
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -130,3 +130,12 @@ def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
     assert divergence.audited(no_docs).count() == 0
     assert spelling.variants(odd_docs).filter("n < 5").count() == 0
     assert spelling.variants(no_docs).count() == 0
+
+
+def test_signatures_of_words_are_not_broadcast(spark, tmp_path, capsys):
+    rng = random.Random(8)
+    words = [(w, 9) for w in {"".join(rng.choice("aeilnrst") for _ in range(8)) for _ in range(2000)}]   # made up for the test
+    spark.createDataFrame(words, "word string, n long").write.parquet(f"{tmp_path}/words")
+    spelling.near_words(spark.read.parquet(f"{tmp_path}/words")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
