@@ -37,6 +37,24 @@ def test_trees_learn_and_do_not_depend_on_how_rows_are_dealt(table):
     assert (blocks.feature == model.feature).all() and np.allclose(blocks.value, model.value, atol=1e-9)
 
 
+def test_blocks_of_rows_give_exactly_the_same_trees(table):
+    model, blocks = trees.fit(table, GROWTH), trees.fit(table, GROWTH, block=150)
+    assert (blocks.feature == model.feature).all() and (blocks.value == model.value).all()
+
+
+def test_fewer_numbers_are_counted_than_there_are_rows_features_and_levels(monkeypatch):
+    rng = np.random.default_rng(2)
+    bins, label = rng.integers(0, 4, (6000, 8)).astype(np.uint8), rng.integers(0, 3, 6000).astype(np.int8)   # made-up rows
+    g = trees.Growth(**{**GROWTH.__dict__, "rounds": 2, "depth": 4, "row_share": 1.0, "bins": 4})
+    together = trees.joined([4] * 8, 16)
+    block = trees.Block(bins, together, trees.codes_of(bins, together), label, np.arange(6000, dtype=np.uint64), np.zeros((3, 6000)), 2.0 ** -39)
+    counted, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, *rest: (counted.append(len(x)), count(x, *rest))[1])
+    grown = trees.grown_in_task(block, g)
+    assert (grown[0].feature >= 0).sum() > 30
+    assert sum(counted) < 2 * g.rounds * g.depth * 3 * bins.size / 3
+
+
 def test_contributions_add_up_to_the_score(table, rows):
     model = trees.fit(table, GROWTH)
     x = np.array([x for _, x in rows])
