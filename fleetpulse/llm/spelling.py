@@ -17,7 +17,7 @@ a word that is frequent enough the result is empty.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations
 
 import pyarrow as pa
@@ -28,20 +28,28 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from fleetpulse.session import work_dir
 
 CODES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 0xC0 or 97 <= c <= 122 else 32 for c in range(256))
-HELD = 500_000
+#: Different words that a task counts before it passes them on.
+HELD = 200_000
 #: Parts that letters are dealt into, by the number of letters that may differ.
 PARTS = {1: 3, 2: 4}
 
 
-def word_counts(docs: DataFrame, min_length: int) -> DataFrame:
-    """``word`` and ``n``, its occurrences in all texts, for words of at least ``min_length`` characters."""
+def unchanged(text: str | None) -> str | None:
+    return text
+
+
+def word_counts(docs: DataFrame, min_length: int, read: Callable[..., str | None] = unchanged, columns: Sequence[str] = ("text",)) -> DataFrame:
+    """``word`` and ``n``, its occurrences in all texts, for words of at least ``min_length`` characters.
+
+    ``read`` makes a row's text from its ``columns`` where words are counted, so that no changed copy of the texts is passed on.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
         rows = lambda: pa.RecordBatch.from_pydict({"word": [w.decode("latin-1") for w in found], "n": list(found.values())})
         for batch in batches:
-            for text in batch["text"]:
-                words = (text.as_py() or "").encode("latin-1", "replace").translate(CODES).split()
+            for row in zip(*(batch[c] for c in columns)):
+                words = (read(*(value.as_py() for value in row)) or "").encode("latin-1", "replace").translate(CODES).split()
                 found.update([w for w in words if len(w) >= min_length])
                 if len(found) > HELD:
                     yield rows()
@@ -49,7 +57,7 @@ def word_counts(docs: DataFrame, min_length: int) -> DataFrame:
         if found:
             yield rows()
 
-    return docs.select("text").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(*columns).mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def signatures(word: str, length: int, differ: int) -> Iterator[int]:
@@ -87,15 +95,17 @@ def near_words(words: DataFrame) -> DataFrame:
     return both.groupBy(F.col("p.a.word").alias("word")).agg(F.collect_set(other).alias("near"))
 
 
-def variants(docs: DataFrame, min_length: int = 6, min_count: int = 5, times: int = 5) -> DataFrame:
+def variants(docs: DataFrame, min_length: int = 6, min_count: int = 5, times: int = 5,
+             read: Callable[..., str | None] = unchanged, columns: Sequence[str] = ("text",)) -> DataFrame:
     """``word``, ``form``, ``root``, ``n``, ``n_near`` and ``form_n`` of every word with ``min_count`` occurrences.
 
     ``form`` is the most frequent near word if it occurs at least ``times`` as
-    often, else null; ``root`` is where following forms ends.
+    often, else null; ``root`` is where following forms ends.  ``read`` and
+    ``columns`` are those of ``word_counts``.
     """
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "spelling")
     kept = lambda df, name: (df.write.parquet(f"{path}/{name}"), spark.read.schema(df.schema).parquet(f"{path}/{name}"))[1]
-    words = kept(word_counts(docs, min_length).filter(F.col("n") >= min_count), "words")
+    words = kept(word_counts(docs, min_length, read, columns).filter(F.col("n") >= min_count), "words")
     best = F.array_min("near")
     found = words.join(near_words(words).hint("merge"), "word", "left").select(
         "word", "n", F.greatest(F.size("near"), F.lit(0)).cast("long").alias("n_near"),

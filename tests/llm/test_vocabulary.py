@@ -120,6 +120,15 @@ def test_spelling_variants_equal_a_comparison_of_all_words(spark):
         assert r["n_near"] == sum(near(r["word"], o) for o in n) and r["form_n"] == n.get(r["form"])
 
 
+def test_texts_are_changed_where_their_words_are_counted(spark, capsys):
+    docs = spark.createDataFrame([(1, "Harbour harbour light"), (2, "harbour"), (3, None)], "doc_id long, text string")
+    counts = spelling.word_counts(docs, 6, lambda doc_id, text: text and f"{text} lantern{'s' * doc_id}", ("doc_id", "text"))
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+    assert {tuple(r) for r in counts.collect()} == {("harbour", 3), ("lanterns", 1), ("lanternss", 1)}
+
+
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(None, "word"), (7, None), (8, "word word")], "item_id long, text string")
     rows = contamination.hits(odd_docs, items).collect()
