@@ -92,3 +92,12 @@ def test_no_rows_and_one_class(spark):
     assert trees.fit(empty, GROWTH).followed(np.zeros((2, 1))).shape == (2, 3)
     one = spark.createDataFrame([(1, [1.0]), (1, [2.0])], "label int, x array<double>").select("label", array_to_vector("x").alias("features"))
     assert trees.fit(one, GROWTH).followed(np.zeros((2, 1))).argmax(1).tolist() == [1, 1]
+
+
+def test_joined_sums_are_taken_apart_by_feature():
+    sums = np.arange(2 * 3 * 24, dtype=float).reshape(2, 3, 24)   # made-up sums of two kinds for three nodes
+    out = np.zeros((2, 4, 3, 5))
+    trees.apart(sums, [3, 0, 2], [2, 3, 4], out)
+    cells = sums.reshape(2, 3, 2, 3, 4)
+    assert (out[:, 3, :, :2] == cells.sum((3, 4))).all() and (out[:, 0, :, :3] == cells.sum((2, 4))).all()
+    assert (out[:, 2, :, :4] == cells.sum((2, 3))).all() and not out[:, 1].any()
