@@ -45,6 +45,13 @@ def test_stratified_fold_sizes(spark):
     assert again == {r["k"]: r["fold"] for r in rows}
 
 
+def test_rows_read_at_every_step_lie_in_few_parts(spark):
+    rows = spark.range(0, 1000, 1, 40)
+    for most, parts in ((lr.PART, 1), (100, 11)):
+        held = lr.in_large_parts(rows, most)
+        assert held.rdd.getNumPartitions() == parts and held.count() == 1000
+
+
 def test_oversampling_balances_and_interpolates(spark):
     # made-up feature rows: label 0 has 6 rows, label 1 has 2, label 2 has 1
     pts = [("a%d" % i, 0, [float(i), 0.0]) for i in range(6)] + [("b0", 1, [0.0, 5.0]), ("b1", 1, [2.0, 5.0]),
