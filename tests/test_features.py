@@ -1,4 +1,7 @@
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpulse.plans import features as fx
 from tests.oracle import assert_same, duck
@@ -24,3 +27,14 @@ CASES = [
 def test_matches_sql(spark, request, folder, fn, sql, key):
     base = request.getfixturevalue(folder)
     assert_same(fn(spark, base), duck(base), sql, key, tol=1e-7)
+
+
+def test_long_sequences_are_summarised_in_one_go(spark):
+    # Made-up readings 0, 1, 2, ...: work in proportion to their square would take minutes.
+    n = 20_000
+    seqs = spark.range(1).select(F.lit("v").alias("vehicle_id"), F.lit(n).alias("n_real"), F.transform(
+        F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.array(i.cast("double"))).alias("seq"))
+    start = time.monotonic()
+    row = fx.sequence_summary_of(seqs, ["made_up"]).first()
+    assert time.monotonic() - start < 20
+    assert (row["mean"], row["delta"]) == ((n - 1) / 2, n - 1) and row["slope"] == pytest.approx(1)
